@@ -110,21 +110,26 @@ def sentiment_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 UPSERT_COLUMNS = [*SCORED_COLUMNS, "ingested_at"]
 
 
-def merge_scored(spark: SparkSession, batch: DataFrame, lexicon: DataFrame | Lexicon, root: str) -> str:
+def merge_scored(
+    spark: SparkSession, batch: DataFrame, lexicon: DataFrame | Lexicon, root: str, current: str | None = None
+) -> str:
     """Merge a batch of delivered posts into the scored table at ``root``, keyed by post_id.
 
     New posts are inserted; an existing post is replaced only by a delivery
     with a greater ``ingested_at``, so re-applying a batch changes nothing.
-    The merged table is published as a new version.
+    The merged table is published as a new version, whose id is returned;
+    ``current`` names the version to merge into (default: the latest committed).
     """
     w = Window.partitionBy("post_id").orderBy(F.col("ingested_at").desc(), *[F.col(c).desc_nulls_last() for c in batch.columns if c not in ("post_id", "ingested_at")])
     latest_in_batch = batch.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
     incoming = score(latest_in_batch, lexicon).select(*UPSERT_COLUMNS).withColumn("_incoming", F.lit(1))
-    current = latest_version(spark, root)
+    current = current or latest_version(spark, root)
     if current is None:
         merged = incoming.drop("_incoming")
     else:
-        existing = read_latest(spark, root).select(*UPSERT_COLUMNS).withColumn("_incoming", F.lit(0))
+        existing = (
+            spark.read.parquet(f"{root}/data/version={current}").select(*UPSERT_COLUMNS).withColumn("_incoming", F.lit(0))
+        )
         both = existing.unionByName(incoming)
         # The existing row wins ties, so only a strictly newer delivery replaces it.
         pick = Window.partitionBy("post_id").orderBy(F.col("ingested_at").desc(), F.col("_incoming").asc())
@@ -138,6 +143,7 @@ def upsert_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed_posts = read_table(spark, tables_dir, "feed_posts")
     lexicon = prepare_lexicon(read_table(spark, tables_dir, "lexicon_entries"))
     days = [r["d"] for r in feed_posts.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
+    version = None
     for day in days:
-        merge_scored(spark, feed_posts.filter(F.to_date("ingested_at") == F.lit(day)), lexicon, root)
+        version = merge_scored(spark, feed_posts.filter(F.to_date("ingested_at") == F.lit(day)), lexicon, root, version)
     return read_latest(spark, root).select(*UPSERT_COLUMNS)

@@ -46,3 +46,21 @@ def test_first_deliveries_stream_equals_batch(spark, small, scratch):
     got = spark.read.parquet(f"{scratch}/out").select("post_id", "ingested_at")
     expected = first_deliveries(spark.read.parquet(src)).select("post_id", "ingested_at")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_windowed_counts_equal_batch_counts(spark, small):
+    from pyspark.sql import functions as F
+
+    from postlens.operators.rules import tag_matching_rules
+    from postlens.operators.scoring import score
+    from postlens.streaming.jobs import windowed_rule_sentiment
+
+    got = windowed_rule_sentiment(spark, small)
+    posts = first_deliveries(spark.read.parquet(f"{small}/feed_posts.parquet"))
+    scored = score(posts, spark.read.parquet(f"{small}/lexicon_entries.parquet"))
+    matched = tag_matching_rules(scored, spark.read.parquet(f"{small}/search_rules.parquet"))
+    expected = matched.groupBy(
+        F.window("created_at", "1 hour")["start"].alias("window_start"), "rule_id", "sentiment"
+    ).agg(F.count("*").alias("n_posts"))
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
