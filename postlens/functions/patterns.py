@@ -13,11 +13,11 @@ WHITESPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 # Word characters: Unicode letters, Unicode numbers and the underscore.  Body of a [...] class.
 WORD = r"\p{L}\p{N}_"
 
-# A handle as the tutorial cleaner matches it: an ASCII letter, then one or
+# A handle as the scoring cleaner matches it: an ASCII letter, then one or
 # more ASCII letters, digits, '_' or '-'.
 ASCII_HANDLE = r"[A-Za-z][A-Za-z0-9_-]+"
 
-# The tutorial cleaner's punctuation set.  '#' and the backslash are not in it;
+# The scoring cleaner's punctuation set.  '#' and the backslash are not in it;
 # the bullet and 'â' are.
 PUNCTUATION = "!\"$%&'()*+,-./:;<=>?[]^_`{|}~•@â"
 

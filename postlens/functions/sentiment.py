@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three labels, from the tutorial's Sentiment function.
+# The three sentiment labels.
 NEGATIVE, NEUTRAL, POSITIVE = "Negative", "Neutral", "Positive"
 LABELS = (NEGATIVE, NEUTRAL, POSITIVE)
 

@@ -7,12 +7,12 @@ null out.
 
 Two cleaners are composed from the steps:
 
-* :func:`clean_text` - the tutorial cleaner used before scoring.  It keeps case
-  and repeated spaces and deliberately keeps the tutorial's quirks: the
+* :func:`clean_text` - the scoring cleaner used before scoring.  It keeps case
+  and repeated spaces and keeps these behaviours on purpose: the
   ``[link]`` marker is trimmed as a character set (a leading ``nice`` loses
   ``ni``), punctuation and digits go before hashtags (``#v2`` leaves ``#v``),
   and line feeds are deleted, joining neighbouring words.
-* :func:`normalize_text` - the test-script cleaner applied to keyed messages.
+* :func:`normalize_text` - the message normaliser applied to keyed messages.
   It keeps punctuation and digits, collapses whitespace and lower-cases.
 """
 
@@ -78,7 +78,7 @@ def strip_word_mentions(c: Column | str) -> Column:
 
 
 def strip_punctuation(c: Column | str) -> Column:
-    """Replace each run of the tutorial's punctuation characters with one space."""
+    """Replace each run of the scoring cleaner's punctuation characters with one space."""
     return F.regexp_replace(_col(c), PUNCTUATION_RUN, " ")
 
 
@@ -105,7 +105,7 @@ def delete_newlines(c: Column | str) -> Column:
 def replace_entities(c: Column | str, consume_semicolon: bool = False) -> Column:
     """Replace ``&amp``, ``&lt`` and ``&gt`` with ``and``, ``<`` and ``>``, in that order.
 
-    By default a following ``;`` stays, as in the test-script cleaner; with
+    By default a following ``;`` stays, as in the message normaliser; with
     ``consume_semicolon=True`` an optional ``;`` is replaced too.
     """
     out = _col(c)
@@ -143,7 +143,7 @@ def clean_text(
     literal_link_marker: bool = False,
     flatten_line_breaks: bool = False,
 ) -> Column:
-    """The tutorial cleaner: links, markers, mentions, punctuation, digits, hashtags, line feeds.
+    """The scoring cleaner: links, markers, mentions, punctuation, digits, hashtags, line feeds.
 
     Steps run in this order: :func:`strip_urls`, :func:`strip_short_links`,
     :func:`trim_link_marker`, :func:`strip_retweet_marker`,
@@ -165,7 +165,7 @@ def clean_text(
 
 
 def normalize_text(c: Column | str, consume_entity_semicolons: bool = False) -> Column:
-    """The test-script cleaner: links, entities, line breaks, mentions, hashtags, spaces, case.
+    """The message normaliser: links, entities, line breaks, mentions, hashtags, spaces, case.
 
     Steps: :func:`strip_web_links`, :func:`strip_urls`, :func:`replace_entities`,
     :func:`replace_nbsp`, :func:`flatten_newlines`, :func:`strip_word_mentions`,

@@ -86,7 +86,7 @@ def score_records(records: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def score_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tutorial job as a batch: parse raw messages, clean, score and label them."""
+    """Raw messages parsed, cleaned, scored and labelled, as one batch."""
     records = record_topics(tables_dir).read(spark, RAW_TOPIC)
     return score_records(records, read_table(spark, tables_dir, "lexicon_entries"))
 

@@ -87,7 +87,7 @@ def land_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_raw_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tutorial producer: each non-blank landed line published unchanged, without a key; read back."""
+    """Each non-blank landed line published unchanged, without a key; read back."""
     topics = Topics(folder=new_work_dir(spark, "topics"))
     lines = read_table(spark, tables_dir, "feed_lines").filter(~M.is_blank("value"))
     topics.write(lines.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value")), RAW_TOPIC)

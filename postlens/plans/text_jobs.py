@@ -46,7 +46,7 @@ def strip_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strip_punctuation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace each run of the tutorial's punctuation characters with one space."""
+    """Replace each run of the scoring cleaner's punctuation characters with one space."""
     return _clean(spark, tables_dir, T.strip_punctuation)
 
 
@@ -91,10 +91,10 @@ def lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tutorial cleaner, applied before scoring."""
+    """The scoring cleaner, applied before scoring."""
     return _clean(spark, tables_dir, T.clean_text)
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The test-script cleaner, applied to keyed message bodies."""
+    """The message normaliser, applied to keyed message bodies."""
     return _clean(spark, tables_dir, T.normalize_text)

@@ -50,7 +50,7 @@ def record_stream_topics(tables_dir: str) -> Topics:
 
 
 def cleaned_posts(posts: DataFrame) -> DataFrame:
-    """post_id, ingested_at and the tutorial-cleaned text of each arriving post."""
+    """post_id, ingested_at and the scoring-cleaned text of each arriving post."""
     return posts.select("post_id", "ingested_at", clean_text("text").alias("processed_text"))
 
 
@@ -143,7 +143,7 @@ def topic_console_preview(spark: SparkSession, tables_dir: str, num_rows: int =
 
 
 def normalize_keyed_messages(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
-    """The test-script job: keyed records decoded, body extracted and normalised; rejects kept apart."""
+    """Keyed records decoded, body extracted and normalised; rejects kept apart."""
     work = new_work_dir(spark, "normalize_keyed")
     accepted_sink, rejected_sink = BatchSink(f"{work}/out"), BatchSink(f"{work}/rejects")
 
@@ -176,7 +176,7 @@ def stream_scored_raw(
     num_rows: int = 20,
     query_name: str = "final_tweets",
 ) -> BatchSink:
-    """The tutorial job as one stream: score each batch once, print it and append it to Parquet.
+    """Raw messages scored as one stream: score each batch once, print it and append it to Parquet.
 
     Both outputs come from the same persisted batch, so no batch reaches one
     and not the other; the Parquet output is exactly-once across restarts.
@@ -197,7 +197,7 @@ def stream_scored_raw(
 
 
 def sentiment_stream_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tutorial job as a stream, run over what is available and restarted once; read back."""
+    """The raw-message scoring stream, run over what is available and restarted once; read back."""
     work = new_work_dir(spark, "sentiment_stream")
     lexicon = prepare_lexicon(read_table(spark, tables_dir, "lexicon_entries"))
     for _ in range(2):

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Each job with expected-result SQL returns exactly what DuckDB computes from the same tables."""
 
 import math
 import os
@@ -44,7 +44,7 @@ def test_every_sql_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_equals_reference_sql(spark, duck, small, name):
+def test_job_equals_expected_sql(spark, duck, small, name):
     got = rows(JOBS[name](spark, small).collect())
     expected = rows(duck.sql(oracle_queries()[name]).fetchall())
     assert got == expected

@@ -1,4 +1,7 @@
-"""Message codecs: round trips, strict JSON decoding and body extraction."""
+"""Message codecs: round trips, strict JSON decoding and body extraction.
+
+The posts and messages below are made up for the test.
+"""
 
 import json
 

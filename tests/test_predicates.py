@@ -1,4 +1,7 @@
-"""Rule-term predicates on small rows that include nulls and near misses."""
+"""Rule-term predicates on small rows that include nulls and near misses.
+
+The posts and accounts below are made up for the test.
+"""
 
 from pyspark.sql import functions as F
 

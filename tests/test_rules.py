@@ -1,4 +1,7 @@
-"""Rule tables applied to posts, checked against a brute-force evaluation in Python."""
+"""Rule tables applied to posts, checked against a brute-force evaluation in Python.
+
+The posts and accounts below are made up for the test.
+"""
 
 import re
 

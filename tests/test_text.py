@@ -1,4 +1,4 @@
-"""Cleaners against cases traced by hand from the tutorial and test-script cleaners."""
+"""Cleaners against cases traced by hand, one step or cleaner at a time."""
 
 import pytest
 from pyspark.sql import functions as F
