@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
-from postlens.llm.texts import mix, utf8_blocks, word_hashes
+from postlens.llm.texts import BLOCK_ROW_BITS, mix, utf8_blocks, word_hashes
 from postlens.session import read_table
 
 SHINGLE_WORDS = 5
@@ -39,6 +39,7 @@ BANDS, ROWS = 25, 6
 REGISTERS = BANDS * ROWS
 LEADER_ROUNDS = 3
 _FIRST_SLOT = 0.125
+_HASH_BITS = np.uint64(64 - BLOCK_ROW_BITS)
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,12 +100,11 @@ def _band_hashes(texts: pa.Array) -> pa.Array:
     for data, offsets in utf8_blocks(texts):
         shingles, first = _shingles(data, offsets)
         n = len(first) - 1
-        # The number of the text, and as much of the hash as fits beside it.
-        bits = np.uint64(max(1, n.bit_length()))
+        # The number of the text in the upper bits, the hash in the others: the same in every block.
         row = np.repeat(np.arange(n, dtype=np.uint64), np.diff(first))
-        cells, count = np.unique(row << (np.uint64(64) - bits) | shingles >> bits, return_counts=True)
-        element = mix(cells << bits)
-        signature = _signatures((cells >> (np.uint64(64) - bits)).astype(np.int64), element, count, n)
+        cells, count = np.unique(row << _HASH_BITS | shingles >> (np.uint64(64) - _HASH_BITS), return_counts=True)
+        element = mix(cells & ((np.uint64(1) << _HASH_BITS) - np.uint64(1)))
+        signature = _signatures((cells >> _HASH_BITS).astype(np.int64), element, count, n)
         registers = signature.view(np.uint64).reshape(n, BANDS, ROWS)
         band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
         for k in range(ROWS):

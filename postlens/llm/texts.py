@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROW_BITS = 18
 
 # Multiplier of the rolling hashes and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -32,6 +33,7 @@ def utf8_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     row = 0
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
+        last = min(last, row + (1 << BLOCK_ROW_BITS))
         yield data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row]
         row = last
 
