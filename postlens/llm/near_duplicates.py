@@ -10,8 +10,8 @@ nor short texts cost more than the points that matter.
 
 Texts that agree on all registers of a band are candidates.  All texts of a
 bucket are compared with its most connected one, not with each other; then with
-the most connected of those unlike it, and so on.  The few left after some rounds
-are compared pair by pair.  A link needs a multiset overlap of ``threshold`` or more.
+the most connected of those that no chain of links joins to it, and so on.  What
+is still apart after some rounds is compared with the whole bucket.  A link needs a multiset overlap of ``threshold`` or more.
 Documents joined by links, or with equal texts, form a class, named by its
 smallest ``doc_id``.
 
@@ -147,27 +147,31 @@ def similar_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = bands.join(sizes, "bucket")
     rank = rows.groupBy("doc").agg(F.sum("size").alias("rank"))
-    members = rows.select("bucket", "doc").join(rank, "doc").checkpoint()
+    members = rows.select("bucket", "doc").join(rank, "doc").withColumn("joined", F.col("doc")).checkpoint()
     shingles = texts.join(rank.select("doc"), "doc", "left_semi").select("doc", F.arrow_udf(_sorted_shingles, "binary")("text").alias("shingles")).checkpoint()
-    links, unlike = spark.createDataFrame([], "a long, b long"), members
+    links, apart = spark.createDataFrame([], "a long, b long"), members
     for turn in range(LEADER_ROUNDS + 1):
-        if unlike.isEmpty():
+        if apart.isEmpty():
             break
-        leaders = unlike.select("bucket", F.col("doc").alias("leader"))
+        leaders = apart.select("bucket", F.col("doc").alias("leader"), F.col("joined").alias("leader_joined"))
         if turn < LEADER_ROUNDS:
-            best = unlike.groupBy("bucket").agg(F.min(F.struct((-F.col("rank")).alias("rank"), "doc")).alias("best"))
-            leaders = best.select("bucket", F.col("best.doc").alias("leader"))
-        pairs = (members if turn < LEADER_ROUNDS else unlike).join(leaders, "bucket").where("doc <> leader")
-        compared = (
-            pairs.select("doc", "leader").distinct()
-            .join(shingles, "doc")
+            best = apart.groupBy("bucket").agg(F.min(F.struct((-F.col("rank")).alias("rank"), "doc", "joined")).alias("best"))
+            leaders = best.select("bucket", F.col("best.doc").alias("leader"), F.col("best.joined").alias("leader_joined"))
+        # Texts that links already join need no other link.
+        pairs = members.join(leaders, "bucket").where("joined <> leader_joined").select("doc", "leader").distinct()
+        similar = (
+            pairs.join(shingles, "doc")
             .join(shingles.select(F.col("doc").alias("leader"), F.col("shingles").alias("others")), "leader")
-            .select("doc", "leader", (F.arrow_udf(_similarity, "double")("shingles", "others") >= threshold).alias("similar"))
-            .checkpoint()
+            .select(F.col("doc").alias("a"), F.col("leader").alias("b"), F.arrow_udf(_similarity, "double")("shingles", "others").alias("similarity"))
+            .where(F.col("similarity") >= threshold).select("a", "b").checkpoint()
         )
-        links = links.unionByName(compared.where("similar").select(F.col("doc").alias("a"), F.col("leader").alias("b")))
+        links = links.unionByName(similar)
         if turn < LEADER_ROUNDS:
-            unlike = unlike.join(leaders, "bucket").join(compared.where("not similar"), ["doc", "leader"], "left_semi").select("bucket", "doc", "rank").checkpoint()
+            component = connected_components(links).withColumnRenamed("node", "doc")
+            members = members.join(component, "doc", "left").select("bucket", "doc", "rank", F.coalesce("component", "joined").alias("joined")).checkpoint()
+            now = members.select("bucket", F.col("doc").alias("leader"), F.col("joined").alias("leader_joined"))
+            leaders = leaders.select("bucket", "leader").join(now, ["bucket", "leader"])
+            apart = members.join(leaders, "bucket").where("joined <> leader_joined").select("bucket", "doc", "rank", "joined").checkpoint()
     return links
 
 
