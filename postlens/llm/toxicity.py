@@ -76,9 +76,16 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(c[part].astype(np.int64)) for c in counts)], ["feature", "clean", "toxic"])
 
 
-def _features(keep: np.ndarray):
+def _table(features: np.ndarray, values: np.ndarray) -> np.ndarray:
+    table = np.zeros(FEATURES, np.float32)
+    table[features] = values
+    return table
+
+
+def _features(chosen: np.ndarray):
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
+        keep = _table(chosen, 1) > 0
         out = [np.split(feature, np.searchsorted(row, np.arange(1, n))) for n, row, feature in _present(texts, keep)]
         return pa.array([x for block in out for x in block], pa.list_(pa.int32()))
 
@@ -87,18 +94,20 @@ def _features(keep: np.ndarray):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights by feature, already multiplied with the log-count ratios, and a bias."""
+    """Weights of some features, already multiplied with their log-count ratios, and a bias."""
 
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text: Column) -> Column:
         """The probability, from 0 to 1, that ``text`` is toxic."""
-        weights, bias = self.weights, self.bias
-        keep = weights != 0
+        bias = self.bias
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
+            weights = _table(self.features, self.weights)
+            keep = weights != 0
             sums = [np.bincount(row, weights[feature], n) for n, row, feature in _present(texts, keep)]
             sums = np.concatenate(sums) if sums else np.empty(0)
             return pa.array(1 / (1 + np.exp(-np.clip(sums + bias, -30, 30))))
@@ -106,7 +115,7 @@ class ToxicityModel:
         return score(text)
 
 
-def fit(texts: DataFrame, max_features: int = 20_000, min_texts: int = 5, steps: int = 300, penalty: float = 1e-3) -> ToxicityModel:
+def fit(texts: DataFrame, max_features: int = 10_000, min_texts: int = 5, steps: int = 300, penalty: float = 1e-3) -> ToxicityModel:
     """Learn from ``(text, label)`` rows, 1 for toxic; the caller bounds their number.
 
     The driver gets counts of hashed n-grams and, for each text, those of the
@@ -117,10 +126,9 @@ def fit(texts: DataFrame, max_features: int = 20_000, min_texts: int = 5, steps:
     try:
         by_label = {r["label"]: r["n"] for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
         clean, toxic = by_label.get(0, 0), by_label.get(1, 0)
-        empty = np.zeros(FEATURES, np.float32)
         if not clean or not toxic:
             share = (toxic + 1) / (clean + toxic + 2)
-            return ToxicityModel(empty, float(np.log(share / (1 - share))))
+            return ToxicityModel(np.empty(0, np.int32), np.empty(0, np.float32), float(np.log(share / (1 - share))))
         # Strength: how far the two classes' shares lie apart, in units of their spread.
         both = F.col("clean") + F.col("toxic")
         apart = F.col("toxic") / toxic - F.col("clean") / clean
@@ -131,39 +139,36 @@ def fit(texts: DataFrame, max_features: int = 20_000, min_texts: int = 5, steps:
             .orderBy((apart * apart / both).desc(), "feature").limit(max_features)
             .toPandas()
         )
-        ratio = empty.copy()
-        ratio[counts.feature] = np.log((counts.toxic + 0.5) / (toxic + 1)) - np.log((counts.clean + 0.5) / (clean + 1))
-        rows = texts.select("label", _features(ratio != 0)("text").alias("features")).toArrow()
+        chosen = np.sort(counts["feature"].to_numpy()).astype(np.int32)
+        counts = counts.set_index("feature").loc[chosen]
+        ratio = (np.log((counts["toxic"] + 0.5) / (toxic + 1)) - np.log((counts["clean"] + 0.5) / (clean + 1))).to_numpy(np.float32)
+        rows = texts.select("label", _features(chosen)("text").alias("features")).toArrow()
     finally:
         texts.unpersist()
     label = rows["label"].to_numpy()
     lists = rows["features"].combine_chunks()
-    feature = lists.flatten().to_numpy()
-    row = np.repeat(np.arange(len(label)), pc.list_value_length(lists).to_numpy())
-    weights, bias = _logistic(row, feature, ratio, label, steps, penalty)
-    return ToxicityModel((weights * ratio).astype(np.float32), bias)
+    slot = np.searchsorted(chosen, lists.flatten().to_numpy()).astype(np.int32)
+    row = np.repeat(np.arange(len(label), dtype=np.int32), pc.list_value_length(lists).to_numpy())
+    weights, bias = _logistic(row, slot, ratio, label, steps, penalty)
+    return ToxicityModel(chosen, (weights * ratio).astype(np.float32), bias)
 
 
-def _logistic(row, feature, ratio, label, steps, penalty) -> tuple[np.ndarray, float]:
+def _logistic(row, slot, ratio, label, steps, penalty) -> tuple[np.ndarray, float]:
     """Logistic regression with both labels weighing alike, by Adam over all rows at once."""
-    used, slot = np.unique(feature, return_inverse=True)
-    value = ratio[feature].astype(np.float64)
     weight = np.where(label == 1, 0.5 / label.sum(), 0.5 / (len(label) - label.sum()))
-    w = np.zeros(len(used) + 1)
+    w = np.zeros(len(ratio) + 1)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        z = np.bincount(row, value * w[slot], len(label)) + w[-1]
+        z = np.bincount(row, (ratio * w[:-1]).astype(np.float32)[slot], len(label)) + w[-1]
         error = weight * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - label)
-        slope = np.append(np.bincount(slot, value * error[row], len(used)) + penalty * w[:-1], error.sum())
+        slope = np.append(ratio * np.bincount(slot, error.astype(np.float32)[row], len(ratio)) + penalty * w[:-1], error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         w -= 0.03 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    out = np.zeros(len(ratio))
-    out[used] = w[:-1]
-    return out, float(w[-1])
+    return w[:-1], float(w[-1])
 
 
 # Production settings: labelled rows to learn from at most, and the score that counts as toxic.
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 10_000
 TOXIC_FROM = 0.7
 
 
