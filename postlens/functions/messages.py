@@ -84,7 +84,14 @@ def extract_body(c: Column | str) -> Column:
 
 def json_text(c: Column | str = "value") -> Column:
     """Top-level ``text`` of a value that is one JSON object (numbers give their JSON text)."""
-    return F.try_variant_get(json_object(utf8_text(c)), "$.text", "string")
+    text = utf8_text(c)
+    member = F.try_variant_get(json_object(text), "$.text", "variant")
+    # A variant keeps a number's value but not its spelling (17.0, 1e3).
+    number = F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    parsed = F.from_json(text, "text string")["text"]
+    written = F.regexp_extract(text, r'"text"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    spelled = F.when(written.try_cast("double") == parsed.try_cast("double"), written).otherwise(parsed)
+    return F.when(number, spelled).otherwise(F.try_variant_get(member, "$", "string"))
 
 
 def raw_message_text(c: Column | str = "value") -> Column:

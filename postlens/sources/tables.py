@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.session import read_if_exists
+
 
 def _new_version() -> str:
     # Sortable by time, unique across writers.
@@ -38,9 +40,8 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version at ``root``, or None."""
-    try:
-        commits = spark.read.parquet(f"{root}/commits")
-    except Exception:
+    commits = read_if_exists(spark, f"{root}/commits")
+    if commits is None:
         return None
     row = commits.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None

@@ -42,6 +42,8 @@ RECORD_SCHEMA = StructType(
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 RECORD_KEY = ["topic", "partition", "offset"]
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _offset_bounds(df: DataFrame, starting: dict[int, int] | None, ending: dict[int, int] | None) -> DataFrame:
     # Per-partition inclusive start and exclusive end, as Kafka's
@@ -97,21 +99,29 @@ class Topics:
         spark: SparkSession,
         topic: str,
         max_files_per_trigger: int | None = None,
-        copy_horizon: str = "7 days",
+        starting: dict[int, int] | None = None,
     ) -> DataFrame:
-        """Records of ``topic`` as a stream from the earliest record, once each.
+        """Records of ``topic`` as a stream, once each, however old they are.
+
+        ``starting`` gives the first offset by partition; partitions it does not
+        name start at their earliest record.  For Kafka, ``options`` may set
+        ``startingOffsets`` instead.  A restart continues from its checkpoint.
 
-        A folder may hold exact copies of a record; they are dropped with
-        state bounded by a watermark on the record time (``copy_horizon``).
+        A folder may hold exact copies of a record.  They are dropped by offset,
+        with a few bytes of state for each record, kept on disk by RocksDB.
         """
         if self.bootstrap_servers is not None:
-            reader = self._kafka(spark.readStream).option("subscribe", topic).option("startingOffsets", "earliest")
-            return reader.load()
+            import json
+
+            start = json.dumps({topic: {str(p): o for p, o in starting.items()}}) if starting else "earliest"
+            reader = spark.readStream.option("startingOffsets", start)
+            return self._kafka(reader).option("subscribe", topic).load()
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         records = reader.parquet(self.folder).filter(F.col("topic") == topic)
-        return records.withWatermark("timestamp", copy_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+        return _offset_bounds(records, starting, None).dropDuplicates(RECORD_KEY)
 
     def write(self, records: DataFrame, topic: str) -> None:
         """Publish ``key``/``value`` rows (key may be null) to ``topic``."""

@@ -16,6 +16,7 @@ and returns the output read back.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,10 +82,15 @@ def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaning query stopped and started again on one checkpoint: each input row once."""
+    """The cleaning query stopped within a batch and started again on its checkpoint: each input row once."""
     work = new_work_dir(spark, "stream_resume")
-    for _ in range(2):
-        stream_clean_posts(table_stream(spark, tables_dir, "feed_posts"), f"{work}/out", f"{work}/checkpoint")
+    posts = table_stream(spark, tables_dir, "feed_posts")
+    writer = cleaned_posts(posts).writeStream.format("parquet").option("path", f"{work}/out")
+    query = writer.option("checkpointLocation", f"{work}/checkpoint").queryName("clean_posts").start()
+    while query.isActive and not query.status["isTriggerActive"]:
+        time.sleep(0.02)
+    query.stop()
+    stream_clean_posts(posts, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select("post_id", "ingested_at", "processed_text")
 
 
@@ -105,9 +111,12 @@ def topic_stream(spark: SparkSession, tables_dir: str, topic: str = KEYED_TOPIC)
     return spark.read.parquet(f"{work}/out").select(*RECORD_COLUMNS)
 
 
-def console_sink(spark: SparkSession, tables_dir: str, num_rows: int = 20, truncate: bool = False) -> DataFrame:
+def console_sink(spark: SparkSession, tables_dir: str, num_rows: int = 1_000_000, truncate: bool = False) -> DataFrame:
     """Both topics' records, value cast to a string, printed batch by batch by Spark's console sink.
 
+    That sink gathers the rows it prints on the driver, so ``num_rows`` bounds a
+    batch; :func:`print_batch` prints batches of any size.
+
     Returns the rows the stream consumed (the same projection, as a batch).
     """
     work = new_work_dir(spark, "console_sink")
@@ -125,15 +134,27 @@ def console_sink(spark: SparkSession, tables_dir: str, num_rows: int = 20, trunc
     )
 
 
-def topic_console_preview(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
+def topic_stream_from_offset(spark: SparkSession, tables_dir: str, starting: dict[int, int] | None = None) -> DataFrame:
+    """The keyed topic as a stream from a chosen offset by partition, by default 20 in the first four."""
+    work = new_work_dir(spark, "topic_stream_from_offset")
+    starting = starting if starting is not None else dict.fromkeys(range(4), 20)
+    for _ in range(2):
+        records = record_stream_topics(tables_dir).read_stream(spark, KEYED_TOPIC, starting=starting)
+        writer = records.select(*RECORD_COLUMNS).writeStream.format("parquet").option("path", f"{work}/out")
+        run(writer.option("checkpointLocation", f"{work}/checkpoint"), query_name="topic_stream_from_offset")
+    return spark.read.parquet(f"{work}/out").select(*RECORD_COLUMNS)
+
+
+def topic_console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main streaming job: keyed records, value cast to a string, each batch printed in full."""
     work = new_work_dir(spark, "topic_console_preview")
     sink = BatchSink(f"{work}/out")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("partition", "offset", M.cast_value("value").alias("value_text"))
-        print_batch(rows, num_rows)
+        rows = batch.select("partition", "offset", M.cast_value("value").alias("value_text")).persist()
         sink.write(rows, batch_id)
+        print_batch(rows)
+        rows.unpersist()
 
     for _ in range(2):
         stream = record_stream_topics(tables_dir).read_stream(spark, KEYED_TOPIC)
@@ -142,7 +163,7 @@ def topic_console_preview(spark: SparkSession, tables_dir: str, num_rows: int =
     return sink.read(spark).select("partition", "offset", "value_text")
 
 
-def normalize_keyed_messages(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
+def normalize_keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed records decoded, body extracted and normalised; rejects kept apart."""
     work = new_work_dir(spark, "normalize_keyed")
     accepted_sink, rejected_sink = BatchSink(f"{work}/out"), BatchSink(f"{work}/rejects")
@@ -150,9 +171,9 @@ def normalize_keyed_messages(spark: SparkSession, tables_dir: str, num_rows: int
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         accepted, rejected = normalize_keyed(batch)
-        print_batch(accepted, num_rows)
         accepted_sink.write(accepted, batch_id)
         rejected_sink.write(rejected, batch_id)
+        print_batch(accepted)
         batch.unpersist()
 
     for _ in range(2):
@@ -173,8 +194,7 @@ def stream_scored_raw(
     files_per_batch: int | None = 1,
     trigger: str | None = "60 seconds",
     wait_seconds: float | None = None,
-    num_rows: int = 20,
-    query_name: str = "final_tweets",
+    query_name: str = "score_raw_messages",
 ) -> BatchSink:
     """Raw messages scored as one stream: score each batch once, print it and append it to Parquet.
 
@@ -185,10 +205,12 @@ def stream_scored_raw(
     sink = BatchSink(f"{work}/scored", files=files_per_batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         scored = score_records(batch, lex).persist()
-        print_batch(scored, num_rows)
         sink.write(scored, batch_id)
+        print_batch(scored)
         scored.unpersist()
+        batch.unpersist()
 
     stream = topics.read_stream(spark, RAW_TOPIC)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{work}/checkpoint")
@@ -286,6 +308,8 @@ class WindowedRuleSentiment:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
+            # Also a repeated batch must be read as a whole, or the stream's state is not saved.
+            batch.count()
             self._process(spark, batch, batch_id)
         finally:
             batch.unpersist()

@@ -4,7 +4,7 @@
 :class:`BatchSink` makes that harmless without deleting anything: each attempt
 writes to its own ``batch_id=<n>/attempt=<id>`` folder, then appends a commit
 record; an attempt becomes visible only through its commit, a batch that is
-already committed is skipped, and readers take one committed attempt per
+already committed is not written again, and readers take one committed attempt per
 batch.  Everything lives under a folder every executor can reach.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postlens.session import bounded_broadcast
+from postlens.session import bounded_broadcast, read_if_exists
 
 
 class BatchSink:
@@ -36,19 +36,21 @@ class BatchSink:
         return f"{self.root}/commits"
 
     def _commit_log(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self._commits)
-        except Exception:
-            return None
+        return read_if_exists(spark, self._commits)
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
         log = self._commit_log(spark)
         return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def write(self, batch: DataFrame, batch_id: int, **commit_fields) -> bool:
-        """Write one micro-batch unless it is already committed; returns whether it wrote."""
+        """Write one micro-batch unless it is already committed; returns whether it wrote.
+
+        A committed batch is still computed: the stream's own state is saved
+        only when every partition of the batch has been read.
+        """
         spark = batch.sparkSession
         if self.committed(spark, batch_id):
+            batch.write.format("noop").mode("overwrite").save()
             return False
         attempt = "a" + uuid.uuid4().hex[:12]
         out = batch.repartition(self.files) if self.files else batch
@@ -76,9 +78,14 @@ class BatchSink:
         return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
-def print_batch(batch: DataFrame, num_rows: int = 20, truncate: bool = False) -> None:
-    """Print a micro-batch to the console as the console sink does (``num_rows`` rows)."""
-    batch.show(num_rows, truncate=truncate)
+def print_batch(batch: DataFrame) -> None:
+    """Print every row of a micro-batch as a line of JSON; an empty batch prints nothing.
+
+    Rows are fetched one partition at a time, so the driver never holds the
+    batch.  Persist the batch first, or each partition is computed again.
+    """
+    for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")).toLocalIterator():
+        print(row["line"])
 
 
 def run(
