@@ -187,7 +187,7 @@ def test_empty_tables(spark):
     assert line_dedup.delete_repeated_runs(empty).isEmpty()
     assert quality_rules.judge(empty, "text", "source", ["doc_id"]).isEmpty()
     assert mixing.mix(empty).isEmpty()
-    assert decontamination.word_weights(empty).max() > 0
+    assert decontamination.word_weights(empty).max() == 0
     labelled = empty.select("text", "n_chars", F.lit(1).alias("label"))
     assert toxicity.fit(labelled).bias == 0
     assert quality_classifier.fit(labelled).bias == 0
