@@ -142,8 +142,8 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
 def similar_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(a, b)`` links between ``(doc, text)`` rows that join all similar texts, though not each to each."""
     spark = texts.sparkSession
-    bands = texts.select("doc", F.explode(F.arrow_udf(_band_hashes, "array<bigint>")("text")).alias("bucket"))
-    bands = bands.checkpoint()
+    bands = texts.select("doc", F.arrow_udf(_band_hashes, "array<bigint>")("text").alias("buckets")).checkpoint()
+    bands = bands.select("doc", F.explode("buckets").alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = bands.join(sizes, "bucket")
     rank = rows.groupBy("doc").agg(F.sum("size").alias("rank"))
