@@ -10,8 +10,10 @@ nor short texts cost more than the points that matter.
 
 Texts that agree on all registers of a band are candidates.  All texts of a
 bucket are compared with its most connected one, not with each other; then with
-the most connected of those that no chain of links joins to it, and so on.  What
-is still apart after some rounds is compared with the whole bucket.  A link needs a multiset overlap of ``threshold`` or more.
+the most connected of those that no chain of links joins to it, and so on.  A
+bucket is done when links join all its texts or each pair has been compared; what
+is still open after some rounds is compared pair by pair.  A link needs a
+multiset overlap of ``threshold`` or more.
 Documents joined by links, or with equal texts, form a class, named by its
 smallest ``doc_id``.
 
@@ -139,40 +141,58 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-def similar_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``(a, b)`` links between ``(doc, text)`` rows that join all similar texts, though not each to each."""
+def similar_groups(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``(node, component)``: the group of every ``(doc, text)`` row that links join to another."""
     spark = texts.sparkSession
     bands = texts.select("doc", F.arrow_udf(_band_hashes, "array<bigint>")("text").alias("buckets")).checkpoint()
     bands = bands.select("doc", F.explode("buckets").alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = bands.join(sizes, "bucket")
     rank = rows.groupBy("doc").agg(F.sum("size").alias("rank"))
-    members = rows.select("bucket", "doc").join(rank, "doc").withColumn("joined", F.col("doc")).checkpoint()
+    members = rows.select("bucket", "doc").join(rank, "doc").withColumns({"joined": F.col("doc"), "led": F.lit(False)}).checkpoint()
     shingles = texts.join(rank.select("doc"), "doc", "left_semi").select("doc", F.arrow_udf(_sorted_shingles, "binary")("text").alias("shingles")).checkpoint()
-    links, apart = spark.createDataFrame([], "a long, b long"), members
+    groups = spark.createDataFrame([], "node long, component long")
     for turn in range(LEADER_ROUNDS + 1):
-        if apart.isEmpty():
+        if members.isEmpty():
             break
-        leaders = apart.select("bucket", F.col("doc").alias("leader"), F.col("joined").alias("leader_joined"))
-        if turn < LEADER_ROUNDS:
-            best = apart.groupBy("bucket").agg(F.min(F.struct((-F.col("rank")).alias("rank"), "doc", "joined")).alias("best"))
+        last = turn == LEADER_ROUNDS
+        if last:
+            leaders = members.select("bucket", F.col("doc").alias("leader"), F.col("joined").alias("leader_joined"))
+        else:
+            # Texts that no leader has joined yet come first.
+            best = members.groupBy("bucket").agg(F.min(F.struct("led", (-F.col("rank")).alias("rank"), "doc", "joined")).alias("best"))
             leaders = best.select("bucket", F.col("best.doc").alias("leader"), F.col("best.joined").alias("leader_joined"))
         # Texts that links already join need no other link.
-        pairs = members.join(leaders, "bucket").where("joined <> leader_joined").select("doc", "leader").distinct()
+        pairs = (
+            members.join(leaders, "bucket").where("joined < leader_joined" if last else "joined <> leader_joined")
+            .select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
+        )
         similar = (
-            pairs.join(shingles, "doc")
-            .join(shingles.select(F.col("doc").alias("leader"), F.col("shingles").alias("others")), "leader")
-            .select(F.col("doc").alias("a"), F.col("leader").alias("b"), F.arrow_udf(_similarity, "double")("shingles", "others").alias("similarity"))
+            pairs.join(shingles.select(F.col("doc").alias("a"), "shingles"), "a")
+            .join(shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("others")), "b")
+            .select("a", "b", F.arrow_udf(_similarity, "double")("shingles", "others").alias("similarity"))
             .where(F.col("similarity") >= threshold).select("a", "b").checkpoint()
         )
-        links = links.unionByName(similar)
-        if turn < LEADER_ROUNDS:
-            component = connected_components(links).withColumnRenamed("node", "doc")
-            members = members.join(component, "doc", "left").select("bucket", "doc", "rank", F.coalesce("component", "joined").alias("joined")).checkpoint()
-            now = members.select("bucket", F.col("doc").alias("leader"), F.col("joined").alias("leader_joined"))
-            leaders = leaders.select("bucket", "leader").join(now, ["bucket", "leader"])
-            apart = members.join(leaders, "bucket").where("joined <> leader_joined").select("bucket", "doc", "rank", "joined").checkpoint()
-    return links
+        if not similar.isEmpty():
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(similar))
+        if not last:
+            members = _still_apart(members, leaders, groups)
+    return groups
+
+
+def _still_apart(members: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` of the buckets that still hold several groups, without the leaders, which have met all others."""
+    now = (
+        members.join(leaders.select("bucket", "leader"), "bucket").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+        .select("bucket", "doc", "rank", "led", "leader", F.coalesce("component", "joined").alias("joined"))
+    )
+    other = F.when(F.col("doc") != F.col("leader"), F.col("joined"))
+    mixed = now.groupBy("bucket").agg(
+        F.max(F.when(F.col("doc") == F.col("leader"), F.col("joined"))).alias("leader_joined"), F.min(other).alias("low"), F.max(other).alias("high")
+    ).where("low < high").select("bucket", "leader_joined")
+    return now.where("doc <> leader").join(mixed, "bucket").select(
+        "bucket", "doc", "rank", "joined", (F.col("led") | (F.col("joined") == F.col("leader_joined"))).alias("led")
+    ).checkpoint()
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -184,7 +204,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     # Of equal texts, one stands for all.
     alone = member.where("doc_id = first").select("doc_id")
     texts = docs.join(alone, "doc_id", "left_semi").select(F.col("doc_id").cast("long").alias("doc"), text.alias("text"))
-    component = connected_components(similar_pairs(texts, threshold))
+    component = similar_groups(texts, threshold)
     return member.join(component.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("class_id")
     )
