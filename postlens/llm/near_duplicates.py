@@ -11,9 +11,11 @@ nor short texts cost more than the points that matter.
 Texts that agree on all registers of a band are candidates.  All texts of a
 bucket are compared with its most connected one, not with each other; then with
 the most connected of those that no chain of links joins to it, and so on.  A
-bucket is done when links join all its texts or each pair has been compared; what
-is still open after some rounds is compared pair by pair.  A link needs a
-multiset overlap of ``threshold`` or more.
+bucket is done when links join all its texts.  What is still open after some
+rounds is mostly a cloud of edited copies that are alike, but not enough.  There,
+each text is written as its differences from one reference, and only texts that
+share rare differences are compared, which loses no link.  A link needs a multiset
+overlap of ``threshold`` or more.
 Documents joined by links, or with equal texts, form a class, named by its
 smallest ``doc_id``.
 
@@ -27,7 +29,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
@@ -126,21 +129,28 @@ def _sorted_shingles(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def _numbered(packed: pa.Scalar) -> np.ndarray:
+    """A sorted multiset as a set: the k-th copy of a value can only meet the k-th copy elsewhere."""
+    x = np.frombuffer(packed.as_buffer(), np.uint32)
+    return x.astype(np.uint64) << np.uint64(32) | (np.arange(len(x)) - np.searchsorted(x, x)).astype(np.uint64)
+
+
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """The weighted Jaccard similarity of two multisets in the form of ``_sorted_shingles``."""
     out = np.empty(len(left))
     for i, (a, b) in enumerate(zip(left, right, strict=True)):
-        a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (a, b))
-        if min(len(a), len(b)) < THRESHOLD / 2 * max(len(a), len(b)):
-            out[i] = 0
-            continue
-        # The k-th copy of a value in one multiset can only meet the k-th copy in the other.
-        keys = [x.astype(np.uint64) << np.uint64(32) | (np.arange(len(x)) - np.searchsorted(x, x)).astype(np.uint64) for x in (a, b)]
-        both = len(np.intersect1d(*keys, assume_unique=True))
+        a, b = _numbered(a), _numbered(b)
+        both = len(np.intersect1d(a, b, assume_unique=True))
         out[i] = both / max(1, len(a) + len(b) - both)
     return pa.array(out)
 
 
+def _differences(own: pa.Array, reference: pa.Array) -> pa.Array:
+    """What only one of two multisets in the form of ``_sorted_shingles`` has."""
+    out = [np.setxor1d(_numbered(a), _numbered(b), assume_unique=True).view(np.int64) for a, b in zip(own, reference, strict=True)]
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 def similar_groups(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(node, component)``: the group of every ``(doc, text)`` row that links join to another."""
     spark = texts.sparkSession
@@ -152,19 +162,15 @@ def similar_groups(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     members = rows.select("bucket", "doc").join(rank, "doc").withColumns({"joined": F.col("doc"), "led": F.lit(False)}).checkpoint()
     shingles = texts.join(rank.select("doc"), "doc", "left_semi").select("doc", F.arrow_udf(_sorted_shingles, "binary")("text").alias("shingles")).checkpoint()
     groups = spark.createDataFrame([], "node long, component long")
-    for turn in range(LEADER_ROUNDS + 1):
+    for _ in range(LEADER_ROUNDS):
         if members.isEmpty():
-            break
-        last = turn == LEADER_ROUNDS
-        if last:
-            leaders = members.select("bucket", F.col("doc").alias("leader"), F.col("joined").alias("leader_joined"))
-        else:
-            # Texts that no leader has joined yet come first.
-            best = members.groupBy("bucket").agg(F.min(F.struct("led", (-F.col("rank")).alias("rank"), "doc", "joined")).alias("best"))
-            leaders = best.select("bucket", F.col("best.doc").alias("leader"), F.col("best.joined").alias("leader_joined"))
+            return groups
+        # Texts that no leader has joined yet come first.
+        best = members.groupBy("bucket").agg(F.min(F.struct("led", (-F.col("rank")).alias("rank"), "doc", "joined")).alias("best"))
+        leaders = best.select("bucket", F.col("best.doc").alias("leader"), F.col("best.joined").alias("leader_joined"))
         # Texts that links already join need no other link.
         pairs = (
-            members.join(leaders, "bucket").where("joined < leader_joined" if last else "joined <> leader_joined")
+            members.join(leaders, "bucket").where("joined <> leader_joined")
             .select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
         )
         similar = (
@@ -173,11 +179,65 @@ def similar_groups(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             .select("a", "b", F.arrow_udf(_similarity, "double")("shingles", "others").alias("similarity"))
             .where(F.col("similarity") >= threshold).select("a", "b").checkpoint()
         )
-        if not similar.isEmpty():
-            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(similar))
-        if not last:
-            members = _still_apart(members, leaders, groups)
-    return groups
+        groups = _with_links(groups, similar)
+        members = _still_apart(members, leaders, groups)
+    return groups if members.isEmpty() else _with_links(groups, _links_by_differences(members, shingles, threshold))
+
+
+def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    if links.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
+def _links_by_differences(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b)``: links that join all texts of ``members`` that are similar, directly or through others.
+
+    Buckets with common texts form a cluster, and one text of it is the reference.
+    Two texts differ in what one of them has among its differences from the
+    reference and the other has not.  With ``spare`` the number of a text's
+    differences less its part of those that ``threshold`` allows a pair, two texts
+    are similar if they share at least half the sum of their spares.  So one of
+    the shared differences has that many shared ones behind it in any order; with
+    the most frequent at the end, only rare ones qualify.
+    """
+    allowed = (1 - threshold) / (1 + threshold)
+    low = members.groupBy("bucket").agg(F.min("doc").alias("b"))
+    cluster = connected_components(members.join(low, "bucket").select(F.col("doc").alias("a"), "b")).withColumnsRenamed({"node": "doc", "component": "cluster"})
+    texts = members.groupBy("doc").agg(F.first("joined").alias("joined"), F.first("rank").alias("rank")).join(cluster, "doc")
+    reference = (
+        texts.groupBy("cluster").agg(F.max_by("doc", F.struct("rank", "doc")).alias("reference"))
+        .join(shingles.select(F.col("doc").alias("reference"), F.col("shingles").alias("others")), "reference")
+    )
+    texts = (
+        texts.join(shingles, "doc").join(reference, "cluster")
+        .select("cluster", "doc", "joined", "reference", (F.length("shingles") / 4).cast("long").alias("size"), (F.length("others") / 4).alias("others"),
+                F.arrow_udf(_differences, "array<bigint>")("shingles", "others").alias("differences"))
+        .withColumn("spare", F.size("differences") - allowed * F.col("size") - 1e-6)
+        .checkpoint()
+    )
+    to_reference = texts.where((F.col("doc") != F.col("reference")) & (F.col("spare") <= allowed * F.col("others"))).select(F.col("doc").alias("a"), F.col("reference").alias("b"))
+    # The reference has met all others.
+    texts = texts.where("doc <> reference")
+    items = texts.select("cluster", "doc", "joined", "spare", F.explode("differences").alias("item"))
+    frequency = items.groupBy("cluster", "item").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    least = texts.groupBy("cluster").agg(F.min("spare").alias("least"))
+    behind = F.row_number().over(W.partitionBy("doc").orderBy(F.desc("frequency"), "item"))
+    rare = (
+        items.join(frequency, ["cluster", "item"]).withColumn("behind", 2 * behind - F.col("spare"))
+        .join(least, "cluster").where("behind >= least").select("cluster", "item", "doc", "joined", "spare", "behind")
+    )
+    left, right = (rare.select("cluster", "item", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "joined", "spare", "behind")]) for side in "ab")
+    pairs = (
+        left.join(right, ["cluster", "item"]).where("doc_a < doc_b and joined_a <> joined_b and behind_a >= spare_b and behind_b >= spare_a")
+        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
+    )
+    a, b = (texts.select(F.col("doc").alias(side), F.struct("size", "differences").alias(f"text_{side}")) for side in "ab")
+    differences = lambda side: F.col(f"text_{side}.differences")
+    apart = F.size(differences("a")) + F.size(differences("b")) - 2 * F.size(F.array_intersect(differences("a"), differences("b")))
+    total = F.col("text_a.size") + F.col("text_b.size")
+    similar = pairs.join(a, "a").join(b, "b").where((total - apart) / (total + apart) >= threshold).select("a", "b")
+    return to_reference.unionByName(similar).checkpoint()
 
 
 def _still_apart(members: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:

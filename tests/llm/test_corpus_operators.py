@@ -94,6 +94,27 @@ def test_near_duplicates(docs, texts):
     assert near_duplicates.one_of_each_class(docs).count() == len(texts) - len(same)
 
 
+def test_edited_copies_join_as_all_pairs_would(spark):
+    rng = random.Random(3)
+    base = words(rng, 90).split()
+    texts = [" ".join(base)]
+    for i in range(60):
+        text = base[:] if i % 5 else base[:45] + words(rng, 45).split()
+        for _ in range(rng.randint(1, 4)):
+            text[rng.randrange(len(text))] = rng.choice(["x", "y", "z"])
+        texts.append(" ".join(text))
+    runs = [collections.Counter(tuple(t.split()[k : k + 5]) for k in range(86)) for t in texts]
+    pairs = [(i, j) for j in range(61) for i in range(j) if (runs[i] & runs[j]).total() / (runs[i] | runs[j]).total() >= 0.8]
+    for low in (0, 1):  # with the text they come from, and without it
+        rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts) if i >= low], "doc long, text string")
+        members = rows.select(F.lit(1).alias("bucket"), "doc", F.lit(1).alias("rank"), F.col("doc").alias("joined"))
+        shingles = rows.select("doc", F.arrow_udf(near_duplicates._sorted_shingles, "binary")("text").alias("shingles"))
+        links = near_duplicates._links_by_differences(members, shingles, 0.8)
+        assert {(min(r), max(r)) for r in links.collect()} <= set(pairs)
+        expected = connected_components(spark.createDataFrame([p for p in pairs if p[0] >= low], "a long, b long"))
+        assert sorted(connected_components(links).collect()) == sorted(expected.collect())
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(30, 40), (40, 50), (7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
