@@ -11,8 +11,8 @@ nor short texts cost more than the points that matter.
 Texts that agree on all registers of a band are candidates.  All texts of a
 bucket are compared with its most connected one, not with each other; then with
 the most connected of those that no chain of links joins to it, and so on.  A
-bucket is done when links join all its texts.  What is still open after some
-rounds is mostly a cloud of edited copies that are alike, but not enough.  There,
+bucket is done when links join all its texts.  What is still open after that
+is mostly a cloud of edited copies that are alike, but not enough.  There,
 each text is written as its differences from one reference, and only texts that
 share rare differences are compared, which loses no link.  A link needs a multiset
 overlap of ``threshold`` or more.
@@ -42,7 +42,7 @@ THRESHOLD = 0.8
 # 25 bands of 6 registers find a pair of similarity 0.8 with probability 0.9995.
 BANDS, ROWS = 25, 6
 REGISTERS = BANDS * ROWS
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 1
 _FIRST_SLOT = 0.125
 _HASH_BITS = np.uint64(64 - BLOCK_ROW_BITS)
 
