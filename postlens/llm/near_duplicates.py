@@ -8,14 +8,12 @@ their similarity.  The processes are hierarchical: counts are covered by layers
 of doubling height, and time by slots of doubling length, so neither large counts
 nor short texts cost more than the points that matter.
 
-Texts that agree on all registers of a band are candidates.  All texts of a
-bucket are compared with its most connected one, not with each other; then with
-the most connected of those that no chain of links joins to it, and so on.  A
-bucket is done when links join all its texts.  What is still open after that
-is mostly a cloud of edited copies that are alike, but not enough.  There,
-each text is written as its differences from one reference, and only texts that
-share rare differences are compared, which loses no link.  A link needs a multiset
-overlap of ``threshold`` or more.
+Texts that agree on all registers of a band are candidates.  All texts of such a
+bucket are compared with its most connected one, not with each other.  What this
+does not join is mostly a cloud of edited copies that are alike, but not enough.
+There, each text is written as its differences from one reference, and only texts
+that share rare differences are compared, which loses no link.  A link needs a
+multiset overlap of ``threshold`` or more.
 Documents joined by links, or with equal texts, form a class, named by its
 smallest ``doc_id``.
 
@@ -42,7 +40,6 @@ THRESHOLD = 0.8
 # 25 bands of 6 registers find a pair of similarity 0.8 with probability 0.9995.
 BANDS, ROWS = 25, 6
 REGISTERS = BANDS * ROWS
-LEADER_ROUNDS = 1
 _FIRST_SLOT = 0.125
 _HASH_BITS = np.uint64(64 - BLOCK_ROW_BITS)
 
@@ -159,29 +156,32 @@ def similar_groups(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = bands.join(sizes, "bucket")
     rank = rows.groupBy("doc").agg(F.sum("size").alias("rank"))
-    members = rows.select("bucket", "doc").join(rank, "doc").withColumns({"joined": F.col("doc"), "led": F.lit(False)}).checkpoint()
+    members = rows.select("bucket", "doc").join(rank, "doc").checkpoint()
     shingles = texts.join(rank.select("doc"), "doc", "left_semi").select("doc", F.arrow_udf(_sorted_shingles, "binary")("text").alias("shingles")).checkpoint()
-    groups = spark.createDataFrame([], "node long, component long")
-    for _ in range(LEADER_ROUNDS):
-        if members.isEmpty():
-            return groups
-        # Texts that no leader has joined yet come first.
-        best = members.groupBy("bucket").agg(F.min(F.struct("led", (-F.col("rank")).alias("rank"), "doc", "joined")).alias("best"))
-        leaders = best.select("bucket", F.col("best.doc").alias("leader"), F.col("best.joined").alias("leader_joined"))
-        # Texts that links already join need no other link.
-        pairs = (
-            members.join(leaders, "bucket").where("joined <> leader_joined")
-            .select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
-        )
-        similar = (
-            pairs.join(shingles.select(F.col("doc").alias("a"), "shingles"), "a")
-            .join(shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("others")), "b")
-            .select("a", "b", F.arrow_udf(_similarity, "double")("shingles", "others").alias("similarity"))
-            .where(F.col("similarity") >= threshold).select("a", "b").checkpoint()
-        )
-        groups = _with_links(groups, similar)
-        members = _still_apart(members, leaders, groups)
-    return groups if members.isEmpty() else _with_links(groups, _links_by_differences(members, shingles, threshold))
+    leaders = members.groupBy("bucket").agg(F.max_by("doc", F.struct("rank", "doc")).alias("leader"))
+    pairs = (
+        members.join(leaders, "bucket").where("doc <> leader")
+        .select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
+    )
+    similar = (
+        pairs.join(shingles.select(F.col("doc").alias("a"), "shingles"), "a")
+        .join(shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("others")), "b")
+        .select("a", "b", F.arrow_udf(_similarity, "double")("shingles", "others").alias("similarity"))
+        .where(F.col("similarity") >= threshold).select("a", "b").checkpoint()
+    )
+    groups = _with_links(spark.createDataFrame([], "node long, component long"), similar)
+    apart = _still_apart(members, leaders, groups)
+    return groups if apart.isEmpty() else _with_links(groups, _links_by_differences(apart, shingles, threshold))
+
+
+def _still_apart(members: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` without the leaders, which have met all others, of the buckets where these are in several groups."""
+    others = (
+        members.join(leaders, "bucket").where("doc <> leader").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+        .select("bucket", "doc", "rank", F.coalesce("component", "doc").alias("joined"))
+    )
+    mixed = others.groupBy("bucket").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high").select("bucket")
+    return others.join(mixed, "bucket", "left_semi").checkpoint()
 
 
 def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -240,21 +240,6 @@ def _links_by_differences(members: DataFrame, shingles: DataFrame, threshold: fl
     return to_reference.unionByName(similar).checkpoint()
 
 
-def _still_apart(members: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` of the buckets that still hold several groups, without the leaders, which have met all others."""
-    now = (
-        members.join(leaders.select("bucket", "leader"), "bucket").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-        .select("bucket", "doc", "rank", "led", "leader", F.coalesce("component", "joined").alias("joined"))
-    )
-    other = F.when(F.col("doc") != F.col("leader"), F.col("joined"))
-    mixed = now.groupBy("bucket").agg(
-        F.max(F.when(F.col("doc") == F.col("leader"), F.col("joined"))).alias("leader_joined"), F.min(other).alias("low"), F.max(other).alias("high")
-    ).where("low < high").select("bucket", "leader_joined")
-    return now.where("doc <> leader").join(mixed, "bucket").select(
-        "bucket", "doc", "rank", "joined", (F.col("led") | (F.col("joined") == F.col("leader_joined"))).alias("led")
-    ).checkpoint()
-
-
 def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, class_id)``, one row for each id."""
     text = F.coalesce(F.col("text"), F.lit(""))
