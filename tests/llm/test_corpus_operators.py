@@ -193,6 +193,16 @@ def test_benchmark_items(spark):
     assert {i: x for i, (x,) in got.items() if x} == {0: [0], 1: [1], 2: [2], 3: [3], 5: [2]}
 
 
+@pytest.mark.parametrize("per_pass", [2_500, 900])
+def test_every_item_of_a_large_benchmark(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", per_pass)
+    rng = random.Random(11)
+    items = [(i, words(rng, 15 + i % 45)) for i in range(2_000)]
+    docs = spark.createDataFrame([(i, f"{words(rng, i % 40)} {t} {words(rng, 40)}") for i, t in items], "doc_id long, text string")
+    got = decontamination.with_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert collect(got, "item_ids") == {i: ([i],) for i, _ in items}
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     for job, label in ((quality_classifier.score_quality, "quality"), (toxicity.score_toxicity, "toxic")):
         got = job(spark, f"{data_root}/sf0.1")
