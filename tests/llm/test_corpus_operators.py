@@ -193,6 +193,18 @@ def test_benchmark_items(spark):
     assert {i: x for i, (x,) in got.items() if x} == {0: [0], 1: [1], 2: [2], 3: [3], 5: [2]}
 
 
+def test_benchmark_item_in_a_third_of_the_documents(spark):
+    rng = random.Random(10)
+    items = [(i, words(rng, n)) for i, n in enumerate((6, 15, 31, 60))]
+    rows = [(i, f"{words(rng, 20 + i % 40)} {items[i // 3 % 4][1] if i % 3 == 0 else ''} {words(rng, 60)}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = decontamination.with_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert collect(got, "item_ids") == {i: ([i // 3 % 4] if i % 3 == 0 else [],) for i in range(600)}
+    one = spark.createDataFrame([(i, f"{words(rng, 20 + i % 40)} {items[1][1] if i % 3 == 0 else ''} {words(rng, 60)}") for i in range(600)], docs.schema)
+    got = decontamination.with_benchmark_items(one, spark.createDataFrame(items, "item_id long, text string"))
+    assert collect(got, "item_ids") == {i: ([1] if i % 3 == 0 else [],) for i in range(600)}
+
+
 @pytest.mark.parametrize("per_pass", [2_500, 900])
 def test_every_item_of_a_large_benchmark(spark, monkeypatch, per_pass):
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", per_pass)
