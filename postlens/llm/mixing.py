@@ -1,12 +1,13 @@
 """Mixing sources to target weights by Pfair scheduling.
 
 Each source's documents are shuffled and cut into blocks, and time into slots of
-one block.  A source that is due ``q`` of every ``period`` slots has its ``j``-th
-block released at ``floor(j * period / q)`` and due by ``ceil((j + 1) * period / q)``.
-Serving the released block with the earliest deadline meets all of them, so at
-any time each source is less than one block away from its share.  Since the
-schedule repeats, one period is planned, from the weights alone, and every block
-finds its slot by a join.
+one block.  The ``j``-th block of a source with the share ``w`` is released at
+``floor(j / w)`` and due by ``ceil((j + 1) / w)``.  Serving the released block with
+the earliest deadline meets all of them, so at any time each source is less than
+one block away from its share, however long the mixture is.
+
+The schedule depends on the weights and the numbers of blocks alone.  It is planned
+and written in stretches of bounded size, and every block finds its slot by a join.
 
 All documents are returned: when a source has run out, its slots stay empty.
 ``on_target`` marks the slots before the first source runs out.  A null source is
@@ -16,53 +17,67 @@ a source of its own.  Repeated rows are separate documents.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from itertools import islice
+from math import ceil, floor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from postlens.session import read_table
 
-PERIOD = 1000
 BLOCK = 16
 ROWS_PER_PART = 50_000
+STRETCH = 500_000
+# Keeps a quotient that should be whole from being rounded past it.
+_TINY = 1e-9
+
 
+def schedule(shares: list[float], blocks: list[int], served: list[int], slot: int = 0) -> Iterator[tuple[int, int, int]]:
+    """``(slot, source, j)`` in order of slots, from ``slot`` on, when each source has had ``served`` blocks; updates ``served``.
 
-def quotas(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Slots of a period for each source, in proportion to its weight and at least one."""
-    if not weights:
-        return {}
-    if len(weights) > period or min(weights.values()) <= 0:
-        raise ValueError(f"weights must be positive, and at most {period} sources can share a period of {period} slots")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s is None, s or ""))[: period - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def plan_period(slots_of: dict[str | None, int], period: int = PERIOD) -> list[tuple[str | None, int, int]]:
-    """``(source, j, slot)``: the slot of the period that serves each source's ``j``-th block."""
-    blocks = sorted(
-        ((j * period // q, -(-(j + 1) * period // q), i, j) for i, q in enumerate(slots_of.values()) for j in range(q)), reverse=True
-    )
-    names, released, plan = list(slots_of), [], []
-    for slot in range(period):
-        while blocks and blocks[-1][0] <= slot:
-            _, due, i, j = blocks.pop()
-            heapq.heappush(released, (due, i, j))
-        if released:
-            _, i, j = heapq.heappop(released)
-            plan.append((names[i], j, slot))
-    return plan
+    The block after a source's last one is served too, as the first slot that stays empty.
+    """
+    waiting = [(floor(j / w + _TINY), i) for i, (w, n, j) in enumerate(zip(shares, blocks, served, strict=True)) if j <= n]
+    heapq.heapify(waiting)
+    released: list[tuple[int, int]] = []
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(released, (ceil((served[i] + 1) / shares[i] - _TINY), i))
+        i = heapq.heappop(released)[1]
+        j = served[i]
+        served[i] += 1
+        if j < blocks[i]:
+            heapq.heappush(waiting, (floor((j + 1) / shares[i] + _TINY), i))
+        yield slot, i, j
+        slot += 1
+
+
+def _plan(spark: SparkSession, names: list[str], shares: list[float], blocks: list[int]) -> tuple[DataFrame, int]:
+    """``(_mix_source, _mix_turn, _mix_slot)``, the slot of each source's ``_mix_turn``-th block; and the first slot that stays empty."""
+    steps, labels = schedule(shares, blocks, [0] * len(shares)), pa.array(names, pa.string())
+    plan, first_gap = spark.createDataFrame([], "_mix_source string, _mix_turn long, _mix_slot long"), None
+    while some := list(islice(steps, STRETCH)):
+        slot, i, j = np.array(some, np.int64).T
+        gap = j == np.array(blocks)[i]
+        if first_gap is None and gap.any():
+            first_gap = int(slot[gap][0])
+        table = pa.table({"_mix_source": labels.take(pa.array(i[~gap])), "_mix_turn": j[~gap], "_mix_slot": slot[~gap]})
+        plan = plan.union(spark.createDataFrame(table).checkpoint())
+    return plan, first_gap or 0
 
 
 def _source_key(source: str | None) -> str:
     return "null" if source is None else f"={source}"
 
 
-def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source: str = "source", block: int = BLOCK, period: int = PERIOD) -> DataFrame:
+def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source: str = "source", block: int = BLOCK) -> DataFrame:
     """All ``docs`` with ``mix_slot``, ``mix_rank`` (the place in the slot) and ``on_target``; sorting by the first two gives the mixture.
 
     Without ``weights``, a source's weight is the square root of its number of
@@ -76,33 +91,33 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source:
         "_mix_source": F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null")), "_mix_key": key,
     }).withColumn("_mix_part", F.pmod(F.xxhash64("_mix_key"), F.lit(parts)))
     counts = rows.groupBy("_mix_source", "_mix_part").agg(F.count("*").alias("n")).checkpoint()
-    sizes = {r["_mix_source"]: r["n"] for r in counts.groupBy("_mix_source").agg(F.sum("n").alias("n")).orderBy("_mix_source").limit(period + 1).collect()}
+    sizes = {r["_mix_source"]: r["n"] for r in counts.groupBy("_mix_source").agg(F.sum("n").alias("n")).orderBy("_mix_source").collect()}
     if weights is None:
         weights = {s: n**0.5 for s, n in sizes.items()}
     else:
         weights = {_source_key(s): w for s, w in weights.items()}
         if missing := sizes.keys() - weights.keys():
             raise ValueError(f"no weight for {sorted(missing)}")
-    quota = quotas({s: w for s, w in weights.items() if s in sizes}, period)
-    plan = plan_period(quota, period)
-    slot_of = {(s, j): slot for s, j, slot in plan}
-    blocks = {s: -(-n // block) for s, n in sizes.items()}
-    first_gap = min((n // quota[s] * period + slot_of[s, n % quota[s]] for s, n in blocks.items()), default=0)
+    if any(weights[s] <= 0 for s in sizes):
+        raise ValueError("weights must be positive")
+    total = sum(weights[s] for s in sizes)
+    shares, blocks = [weights[s] / total for s in sizes], [-(-n // block) for n in sizes.values()]
+    plan, first_gap = _plan(spark, list(sizes), shares, blocks)
 
     before = W.partitionBy("_mix_source").orderBy("_mix_part").rowsBetween(W.unboundedPreceding, -1)
-    # One row for each source, and one for each slot of a period.
-    by_source = F.broadcast(spark.createDataFrame(list(quota.items()), "_mix_source string, _mix_quota long"))
-    by_slot = F.broadcast(spark.createDataFrame(plan, "_mix_source string, _mix_turn long, _mix_at long"))
-    offsets = counts.select("_mix_source", "_mix_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_mix_before")).join(by_source, "_mix_source")
+    offsets = counts.withColumn("_mix_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    turns = F.sequence(F.floor(F.col("_mix_before") / block), F.floor((F.col("_mix_before") + F.col("n") - 1) / block))
+    # The slots of a part's blocks, in order: later blocks have later slots.
+    slots = offsets.withColumn("_mix_turn", F.explode(turns)).join(plan, ["_mix_source", "_mix_turn"]).groupBy(
+        "_mix_source", "_mix_part", "_mix_before"
+    ).agg(F.array_sort(F.collect_list("_mix_slot")).alias("_mix_slots"))
     in_part = W.partitionBy("_mix_source", "_mix_part").orderBy("_mix_key")
-    numbered = rows.withColumn("_mix_row", F.row_number().over(in_part) - 1).join(offsets, ["_mix_source", "_mix_part"])
+    numbered = rows.withColumn("_mix_row", F.row_number().over(in_part) - 1).join(slots, ["_mix_source", "_mix_part"])
     number = F.col("_mix_row") + F.col("_mix_before")
-    turn = F.floor(number / block)
-    placed = numbered.withColumns({
-        "mix_rank": number % block, "_mix_turn": turn % F.col("_mix_quota"), "_mix_round": F.floor(turn / F.col("_mix_quota")),
-    }).join(by_slot, ["_mix_source", "_mix_turn"])
-    slot = F.col("_mix_round") * period + F.col("_mix_at")
-    return placed.select(*docs.columns, slot.alias("mix_slot"), "mix_rank", (slot < first_gap).alias("on_target"))
+    nth = F.floor(number / block) - F.floor(F.col("_mix_before") / block)
+    slot = F.get("_mix_slots", nth.cast("int"))
+    placed = numbered.select(*docs.columns, slot.alias("mix_slot"), (number % block).alias("mix_rank"))
+    return placed.withColumn("on_target", F.col("mix_slot") < first_gap)
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -172,12 +172,37 @@ def test_url_rules(spark):
 def test_mixture_keeps_its_shares(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 6, "a").when(F.col("id") % 10 < 9, "b").alias("source"))
     weights = {"a": 0.5, "b": 0.3, None: 0.2}
-    got = mixing.mix(rows, weights, block=4, period=100).toPandas()
+    got = mixing.mix(rows, weights, block=4).toPandas()
     assert got.doc_id.nunique() == len(got) == 4000
     slots = got[got.on_target].drop_duplicates("mix_slot").sort_values("mix_slot")
-    for source, quota in mixing.quotas(weights, 100).items():
+    for source, weight in weights.items():
         served = (slots.source.isna() if source is None else slots.source == source).cumsum()
-        assert abs(served - (slots.mix_slot + 1) * quota / 100).max() < 1
+        assert abs(served - (slots.mix_slot + 1) * weight).max() < 1
+
+
+@pytest.mark.parametrize("weights", [[0.9, 0.1], [3**0.5 * 3] + [1] * 19, [0.5] + [0.5 / 499] * 499, [1 + i % 7 for i in range(1500)]])
+def test_long_mixture_stays_within_a_block_of_its_weights(weights):
+    shares = np.array(weights) / sum(weights)
+    blocks = np.ceil(shares * 30_000).astype(int)
+    served, largest, slots = np.zeros(len(shares)), 0, []
+    for slot, i, j in mixing.schedule(shares.tolist(), blocks.tolist(), [0] * len(shares)):
+        if j == blocks[i]:
+            break
+        served[i] += 1
+        slots.append(slot)
+        largest = max(largest, np.abs(served - shares * (slot + 1)).max())
+    assert slots == list(range(len(slots))) and len(slots) > 25_000
+    assert largest < 1 + 1e-6
+
+
+def test_mixture_of_more_sources_than_a_stretch_has_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 700)
+    monkeypatch.setattr(mixing, "ROWS_PER_PART", 1000)
+    rows = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "hot").otherwise((F.col("id") % 1500).cast("string")).alias("source"))
+    got = mixing.mix(rows, block=3).toPandas()
+    assert got.doc_id.nunique() == len(got) == 9000
+    assert not got.duplicated(["mix_slot", "mix_rank"]).any()
+    assert (got.groupby("mix_slot").source.nunique() == 1).all() and (got.groupby("source").mix_slot.nunique() == got.groupby("source").size() // -3 * -1).all()
 
 
 def test_benchmark_items(spark):
