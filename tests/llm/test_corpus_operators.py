@@ -7,8 +7,10 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,20 @@ def test_repeated_strings(docs, texts):
         assert got[i] == (left, sum(k - 1 not in gone for k in gone), "kept")
 
 
+def test_copies_of_a_passage_take_one_entry_each():
+    passage, n = np.frombuffer(words(random.Random(12), 20).encode()[:100], np.uint8), 1_000_000
+    columns = {"pieces": passage, "lengths": np.array([100], np.int32), "piece_of": np.zeros(n, np.int32), "docs": np.arange(n), "begins": np.arange(n) % 7}
+    table = pa.table({c: pa.array([substring_dedup._pack(v)], pa.binary()) for c, v in columns.items()})
+    tracemalloc.start()
+    try:
+        got = substring_dedup._find_repeats(table)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert got.to_pydict() == {"doc_id": list(range(1, n)), "begin": [i % 7 for i in range(1, n)], "end": [i % 7 + 100 for i in range(1, n)]}
+    assert peak < 200 * n
+
+
 def test_near_duplicates(docs, texts):
     got = {i: c for i, (c,) in collect(near_duplicates.duplicate_classes(docs), "class_id").items()}
     same = {1: 0, 2: 0, 11: 10, 12: 10, 13: 10, 15: 14}
