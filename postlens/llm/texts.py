@@ -67,13 +67,14 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, first)``: byte spans of whitespace-separated words, and where each text's words begin.
 
     Words never cross texts; ``first`` has one entry more than there are texts.
+    ``gaps`` says for each byte value whether it separates words.
     """
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     edge = np.diff(inside)
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     cuts = offsets[1:-1]
@@ -83,9 +84,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, first)``: a 64-bit hash of every word, and where each text's words begin."""
-    starts, ends, first = word_spans(data, offsets)
+    starts, ends, first = word_spans(data, offsets, gaps)
     sums, powers = prefix_hashes(data)
     return mix((sums[ends] - sums[starts]) * powers[starts]), first
 
