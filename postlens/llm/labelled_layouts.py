@@ -1,14 +1,15 @@
-"""Labelled web pages to learn from: common page layouts, filled with words of real pages.
+"""Labelled web pages to learn from: common page layouts, filled with invented words.
 
 Every part of a layout says whether it is main text.  Element and class names vary
 as they do between sites, and are often missing, so that a model also learns from
-the shape of the text and from the parts around it.
+the shape of the text and from the parts around it.  What the words say plays no part.
 """
 
 from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from string import ascii_lowercase
 
 # Names that sites give to the parts of a page.
 MAIN_NAMES = "content main article post entry story body text page-content post-content entry-content article-body main-content blog-post".split()
@@ -28,18 +29,21 @@ PART_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "
 
 
 class LayoutWriter:
-    """Writes pages from ``words``, marking main text by the attribute ``data-main``."""
+    """Writes pages, marking main text by the attribute ``data-main``."""
 
-    def __init__(self, words: Sequence[str], seed: int):
-        self.words = words
+    def __init__(self, seed: int):
         self.random = random.Random(seed)
 
+    def _words(self, least: int, most: int) -> str:
+        return " ".join("".join(self.random.choices(ascii_lowercase, k=self.random.randint(1, 11))) for _ in range(self.random.randint(least, most)))
+
     def _sentence(self, least: int, most: int) -> str:
-        return " ".join(self.random.choices(self.words, k=self.random.randint(least, most))) + "."
+        # Titles, table cells and junk do not end like sentences.
+        return self._words(least, most) + self.random.choice([".", ".", ".", "?", "", " |"])
 
     def _paragraph(self) -> str:
         # Also main text has paragraphs of a word or two.
-        return " ".join(self._sentence(1, 25) for _ in range(self.random.choice([1, 1, 2, 4, 8])))
+        return " ".join(self._sentence(1, 25) for _ in range(self.random.choice([1, 1, 2, 4, 8, 20])))
 
     def _element(self, tag: str, names: Sequence[str], inside: str, main: bool | None = None, named: float = 0.8) -> str:
         name = f' {self.random.choice(["class", "class", "id"])}="{self.random.choice(names)}"' if names and self.random.random() < named else ""
@@ -47,7 +51,7 @@ class LayoutWriter:
         return f"<{tag}{name}{mark}>{inside}</{tag}>"
 
     def _links(self) -> str:
-        links = [f'<a href="/x">{" ".join(self.random.choices(self.words, k=self.random.randint(1, 4)))}</a>' for _ in range(self.random.randint(2, 9))]
+        links = [f'<a href="/x">{self._words(1, 4)}</a>' for _ in range(self.random.randint(2, 9))]
         return f"<ul>{''.join(f'<li>{a}</li>' for a in links)}</ul>" if self.random.random() < 0.7 else " | ".join(links)
 
     def _part(self, kind: str) -> str:
@@ -58,7 +62,7 @@ class LayoutWriter:
         elif kind == "comments":
             reader = ["comment", "reply", "comment-body"]
             inside = f"<h3>{self._sentence(1, 3)}</h3>" + "".join(
-                self._element(self.random.choice(["div", "li", "article"]), reader, f"<p>{self._paragraph()}</p>") for _ in range(self.random.randint(1, 5))
+                self._element(self.random.choice(["div", "div", "li", "li", "article"]), reader, f"<p>{self._paragraph()}</p>") for _ in range(self.random.randint(1, 5))
             )
         elif kind == "form":
             inside = f"<p>{self._sentence(2, 10)}</p><label>{self._sentence(1, 2)}</label><input name=q>"
@@ -72,8 +76,8 @@ class LayoutWriter:
 
     def _main_blocks(self) -> list[str]:
         title = f"<h1>{self._sentence(2, 12)}</h1>"
-        blocks = [self.random.choice([title, f"<header>{title}<p>{self._sentence(2, 8)}</p></header>", title])]
-        for _ in range(self.random.randint(2, 14)):
+        blocks = [self.random.choice([title, f"<header>{title}<p>{self._sentence(2, 8)}</p></header>", title, f"<p>{self._paragraph()}</p>"])]
+        for _ in range(self.random.choice([0, 1, 1, 2, 4, 8, 14])):
             text = self._paragraph()
             blocks.append(
                 self.random.choice(
@@ -85,23 +89,32 @@ class LayoutWriter:
             )
         return blocks
 
-    def page(self) -> str:
-        """One page; an element's ``data-main`` holds for all inside it, up to the next one."""
+    def _main(self) -> tuple[str, bool]:
+        """The main text, and whether it stands in the page's body without an element of its own."""
+        kind = self.random.random()
+        if kind < 0.12:
+            return "<br>".join(self._paragraph() for _ in range(self.random.choice([1, 1, 3, 9]))), True
         blocks = self._main_blocks()
         if self.random.random() < 0.3:
             blocks.insert(self.random.randint(1, len(blocks)), self._part(self.random.choice(["advert", "share", "sidebar", "form"])))
         if self.random.random() < 0.2:
             blocks.append(self._part("comments"))
+        if kind < 0.22:
+            return "".join(b if "data-main" in b else b.replace(">", ' data-main="1">', 1) for b in blocks), False
+        if kind < 0.4:
+            blocks = [self.random.choice(["{}", "<p>{}</p>", "<p>{}</p>"]).format(self._paragraph()) for _ in range(self.random.choice([1, 1, 2, 3]))]
         tag = self.random.choice(["article", "article", "main", "div", "div", "section"])
-        if self.random.random() < 0.1:
-            main = "".join(b if "data-main" in b else b.replace(">", ' data-main="1">', 1) for b in blocks)
-        else:
-            main = self._element(tag, MAIN_NAMES, "".join(blocks), True, 0.4 if tag in ("article", "main") else 1.0)
-        before = [self._part(k) for k in ("header", "menu", "notice", "advert") if self.random.random() < 0.6]
-        after = [self._part(k) for k in ("comments", "sidebar", "share", "form", "notice", "advert", "footer") if self.random.random() < 0.45]
-        if self.random.random() < 0.2:
-            before.append(self._part("sidebar"))
-        inside = "".join([*before, main, *after])
-        if self.random.random() < 0.5:
-            inside = self._element("div", WRAPPER_NAMES, inside)
-        return f"<html><head><title>{self._sentence(1, 5)}</title></head><body>{inside}</body></html>"
+        return self._element(tag, MAIN_NAMES, "".join(blocks), True, 0.4 if tag in ("article", "main") else 0.9), False
+
+    def page(self) -> str:
+        """One page; an element's ``data-main`` holds for all inside it, up to the next one."""
+        main, bare = self._main()
+        inside = [main]
+        if self.random.random() < 0.85:
+            before = [self._part(k) for k in ("header", "menu", "notice", "advert", "sidebar") if self.random.random() < 0.5]
+            after = [self._part(k) for k in ("comments", "sidebar", "share", "form", "notice", "advert", "footer") if self.random.random() < 0.45]
+            inside = [*before, main, *after]
+        body = "".join(inside)
+        if not bare and self.random.random() < 0.5:
+            body = self._element("div", WRAPPER_NAMES, body)
+        return f'<html><head><title>{self._sentence(1, 5)}</title></head><body data-main="{int(bare)}">{body}</body></html>'

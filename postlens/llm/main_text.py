@@ -9,7 +9,7 @@ are learned from labelled pages by maximum likelihood, with the same messages.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,8 @@ from postlens.llm.dom import FEATURES, Page, block_features, parse_page
 from postlens.llm.labelled_layouts import LayoutWriter
 from postlens.session import read_table
 
-# Bounds of what the model learns from: pages that lend their words, words, and labelled pages.
-WORD_PAGES = 200
-MAX_WORDS = 20_000
-LABELLED_PAGES = 1500
+# Pages to learn from, and steps of learning.
+LABELLED_PAGES = 2000
 STEPS = 150
 PAGES_AT_ONCE = 256
 
@@ -39,7 +37,7 @@ class Forest:
     owners: np.ndarray
 
     @classmethod
-    def of(cls, pages: list[Page]) -> Forest:
+    def of(cls, pages: Sequence[Page]) -> Forest:
         parents, depths, features, owners = [], [], [], []
         for page in pages:
             base = len(parents)
@@ -77,7 +75,7 @@ def joint_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
     return joint
 
 
-def learn_potentials(pages: list[Page], labels: list[list[int]], steps: int = STEPS, penalty: float = 1e-4) -> np.ndarray:
+def learn_potentials(pages: Sequence[Page], labels: Sequence[list[int]], steps: int = STEPS, penalty: float = 1e-4) -> np.ndarray:
     """Potentials that make the labels of these pages most likely, by gradient ascent with a step size for each weight."""
     forest = Forest.of(pages)
     label = np.array([x for page in labels for x in page], float)
@@ -94,19 +92,22 @@ def learn_potentials(pages: list[Page], labels: list[list[int]], steps: int = ST
 
 def labelled_page(source: str) -> tuple[Page, list[int]]:
     """A page and the label of each block: its own ``data-main`` or its parent's label."""
-    page, labels = parse_page(source), [0]
+    page = parse_page(source)
+    labels = [page.marks[0] or 0]
     for up, mark in zip(page.parents[1:], page.marks[1:]):
         labels.append(labels[up] if mark is None else mark)
     return page, labels
 
 
-def main_text_model(pages: DataFrame) -> np.ndarray:
-    """Potentials learned from ``LABELLED_PAGES`` layouts, filled with words from at most ``WORD_PAGES`` of ``pages``."""
-    sample = pages.where("html is not null").select(F.substring("html", 1, 20_000).alias("html")).orderBy(F.xxhash64("html")).limit(WORD_PAGES)
-    words = sorted({w for r in sample.collect() for w in parse_page(r["html"]).text([True] * len(r["html"])).split()})[:MAX_WORDS]
-    writer = LayoutWriter([w.translate(str.maketrans("<>&", "   ")) for w in words] or ["word"], seed=1)
-    examples = [labelled_page(writer.page()) for _ in range(LABELLED_PAGES)]
-    return learn_potentials([page for page, _ in examples], [labels for _, labels in examples])
+def main_text_model(sources: Iterable[str] | None = None) -> np.ndarray:
+    """Potentials learned from labelled pages, by default ``LABELLED_PAGES`` common layouts.
+
+    An element's ``data-main="1"`` or ``"0"`` says whether it and all inside it are main text, up to the next such mark.
+    """
+    if sources is None:
+        writer = LayoutWriter(seed=1)
+        sources = (writer.page() for _ in range(LABELLED_PAGES))
+    return learn_potentials(*zip(*map(labelled_page, sources)))
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -133,4 +134,4 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, with its length in characters."""
     pages = read_table(spark, tables_dir, "pages")
-    return extract_main_text(pages, main_text_model(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extract_main_text(pages, main_text_model()).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
