@@ -23,6 +23,9 @@ _DELIMITER_PATTERN = r" \| Tweet: "
 _END_MARK = "\u0000end-of-value"
 _END_MARK_JSON = '"\\u0000end-of-value"'
 
+# What raw messages are read for.
+_RAW_MEMBERS = "data struct<text variant>, text variant"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -55,10 +58,19 @@ def _first_char(c: Column) -> Column:
     return F.substring(F.regexp_replace(c, "^[ \\t\\n\\r]+", ""), 1, 1)
 
 
-def json_object(c: Column | str) -> Column:
-    """``VARIANT`` of a text that is exactly one JSON object, else null."""
+def json_object(c: Column | str, members: str) -> Column:
+    """``VARIANT`` of a text that is exactly one JSON object, else null.
+
+    A ``VARIANT`` cannot hold an object that repeats a member name.  Of such an
+    object only ``members``, a struct schema with ``variant`` leaves, are read; the
+    last of equal names counts.
+    """
     text = _col(c)
-    return F.when(_first_char(text) == "{", parse_single_json(text))
+    # The end mark proves that the object is complete and alone.
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("\n," + _END_MARK_JSON + "]")), "array<string>")
+    complete = (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == F.lit(_END_MARK))
+    repeating = F.when(complete, F.to_variant_object(F.from_json(text, members)))
+    return F.when(_first_char(text) == "{", F.coalesce(parse_single_json(text), repeating))
 
 
 def json_string_content(c: Column | str) -> Column:
@@ -82,10 +94,8 @@ def extract_body(c: Column | str) -> Column:
     return F.get(F.split(_col(c), _DELIMITER_PATTERN), 1)
 
 
-def json_text(c: Column | str = "value") -> Column:
-    """Top-level ``text`` of a value that is one JSON object (numbers give their JSON text)."""
-    text = utf8_text(c)
-    member = F.try_variant_get(json_object(text), "$.text", "variant")
+def _top_level_text(text: Column, obj: Column) -> Column:
+    member = F.try_variant_get(obj, "$.text", "variant")
     # A variant keeps a number's value but not its spelling (17.0, 1e3).
     number = F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     parsed = F.from_json(text, "text string")["text"]
@@ -94,10 +104,17 @@ def json_text(c: Column | str = "value") -> Column:
     return F.when(number, spelled).otherwise(F.try_variant_get(member, "$", "string"))
 
 
+def json_text(c: Column | str = "value") -> Column:
+    """Top-level ``text`` of a value that is one JSON object (numbers give their JSON text)."""
+    text = utf8_text(c)
+    return _top_level_text(text, json_object(text, _RAW_MEMBERS))
+
+
 def raw_message_text(c: Column | str = "value") -> Column:
     """``data.text`` of a raw message's JSON object when present, else its top-level ``text``."""
-    obj = json_object(utf8_text(c))
-    return F.coalesce(F.try_variant_get(obj, "$.data.text", "string"), F.try_variant_get(obj, "$.text", "string"))
+    text = utf8_text(c)
+    obj = json_object(text, _RAW_MEMBERS)
+    return F.coalesce(F.try_variant_get(obj, "$.data.text", "string"), _top_level_text(text, obj))
 
 
 def encode_key(post_id: Column | str = "post_id") -> Column:

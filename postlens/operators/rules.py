@@ -7,27 +7,40 @@ A term on a null column, or of unknown kind or value, is false; a negated term
 holds when the plain term is false; a rule holds when every group has a
 holding term.
 
-The rules are a small table, so they are joined to posts as a size-checked
-broadcast: each post is tokenised once, then tested against every rule inside
-the same task.  Nothing is shuffled, and the output keeps the posts'
-partitioning, so later per-post aggregations on a post-partitioned input
-need no further exchange.
+A rule is tested only against posts that can match it.  Every match must
+satisfy each OR-group, so one group without negated terms gives the rule's
+anchors: a word, hashtag, account, thread, language or flag of which a matching
+post has at least one.  Posts find their candidate rules by an equi-join on
+anchors, whose cost grows with the candidates and not with posts times rules.
+Rules without such a group are candidates for every post.
+
+Anchors and rules are joined as broadcasts whose size is checked, so posts keep
+their partitioning and later per-post work on a post-partitioned input needs no
+further exchange.  Beyond that size Spark shuffles for the same joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.patterns import WORD_RUN
-from postlens.functions.predicates import padded
+from postlens.functions.predicates import HAS_FLAGS, IS_FLAGS, padded
 from postlens.functions.text import match_hashtags, match_tokens
 from postlens.session import bounded_broadcast
 
 # Feature columns added to posts for matching.
 _TOKENS, _TAGS, _PADDED = "_m_tokens", "_m_tags", "_m_padded"
 _AUTHOR, _REPLY_TO, _LANG = "_m_author", "_m_reply_to", "_m_lang"
-_FEATURES = [_TOKENS, _TAGS, _PADDED, _AUTHOR, _REPLY_TO, _LANG]
+_KEYS, _KEY = "_m_keys", "_m_key"
+_FEATURES = [_TOKENS, _TAGS, _PADDED, _AUTHOR, _REPLY_TO, _LANG, _KEYS]
+
+# The anchor of rules that any post may match.
+_ANY = "*"
+# Kinds of terms by how many posts have one of them, fewest first; their position is the first letter of an anchor.
+_RARITY = ["conversation_id", "from", "to", "hashtag", "keyword", "has", "is", "lang"]
 
 
 def prepare_rules(rules: DataFrame) -> DataFrame:
@@ -45,11 +58,44 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
             F.coalesce(t["negated"], F.lit(False)).alias("negated"),
         )
 
-    return rules.select(
-        "rule_id",
-        "tag",
-        F.transform("clauses", lambda c: F.transform(c, term)).alias("terms"),
-    )
+    terms = F.transform("clauses", lambda c: F.transform(c, term))
+    return rules.select("rule_id", "tag", terms.alias("terms")).withColumn("anchors", _anchors())
+
+
+def _anchor(kind: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{_RARITY.index(kind)} "), value)
+
+
+def _anchors() -> Column:
+    """The anchors of the most selective group that has some, else the one that every post has."""
+
+    def of_term(t: Column) -> Column:
+        # A phrase is found by its longest word; terms of unknown kind match nothing and have no anchor.
+        words = F.split(F.btrim(t["phrase"]), " ")
+        longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))))["word"]
+        anchor = F.when(t["kind"] == "phrase", _anchor("keyword", longest))
+        for kind in _RARITY:
+            value = t["conv"].cast("string") if kind == "conversation_id" else t["value"]
+            anchor = anchor.when(t["kind"] == kind, _anchor(kind, value))
+        return anchor
+
+    usable = F.filter("terms", lambda group: ~F.exists(group, lambda t: t["negated"]))
+    groups = F.transform(usable, lambda group: F.array_distinct(F.array_compact(F.transform(group, of_term))))
+    ranked = F.transform(groups, lambda g: F.struct(F.array_max(g).alias("commonest"), F.size(g).alias("n"), g.alias("anchors")))
+    return F.coalesce(F.array_min(ranked)["anchors"], F.array(F.lit(_ANY)))
+
+
+def _post_keys() -> Column:
+    """All anchors that a post has."""
+    single = {"conversation_id": F.col("conversation_id").cast("string"), "from": F.col(_AUTHOR), "to": F.col(_REPLY_TO), "lang": F.col(_LANG)}
+    keys = [F.lit(_ANY), *[_anchor(kind, value) for kind, value in single.items()]]
+    for kind, flags in (("has", HAS_FLAGS), ("is", IS_FLAGS)):
+        keys += [F.when(F.col(column), _anchor(kind, F.lit(value))) for value, column in flags.items()]
+
+    def each(kind: str, values: str) -> Column:
+        return F.coalesce(F.transform(values, lambda value: _anchor(kind, value)), F.array().cast("array<string>"))
+
+    return F.array_distinct(F.array_compact(F.concat(F.array(*keys), each("keyword", _TOKENS), each("hashtag", _TAGS))))
 
 
 def with_match_features(posts: DataFrame, text: str = "text") -> DataFrame:
@@ -62,7 +108,7 @@ def with_match_features(posts: DataFrame, text: str = "text") -> DataFrame:
             _REPLY_TO: F.lower("reply_to"),
             _LANG: F.lower("lang"),
         }
-    ).withColumn(_PADDED, padded(F.col(_TOKENS)))
+    ).withColumns({_PADDED: padded(F.col(_TOKENS)), _KEYS: _post_keys()})
 
 
 def _term_holds(t: Column) -> Column:
@@ -98,26 +144,36 @@ def rule_holds(terms: str = "terms") -> Column:
     )
 
 
-def _join_rules(posts: DataFrame, rules: DataFrame, how: str, text: str) -> DataFrame:
-    prepared = bounded_broadcast(prepare_rules(rules))
-    feats = with_match_features(posts, text)
-    return feats.join(prepared, rule_holds(), how)
+def _candidates(posts: DataFrame, rules: DataFrame, how: str, text: str) -> DataFrame:
+    """Posts with their candidate rules, one row per anchor in common, and whether this row proves a match.
+
+    A post and a rule may share several anchors; only the first one counts.
+    """
+    prepared = prepare_rules(rules)
+    index = bounded_broadcast(prepared.select("rule_id", F.explode("anchors").alias(_KEY)))
+    keyed = with_match_features(posts, text).select("*", F.explode(_KEYS).alias(_KEY))
+    found = keyed.join(index, _KEY, how).join(bounded_broadcast(prepared), "rule_id", how)
+    first = F.get(F.array_intersect("anchors", _KEYS), F.lit(0)) == F.col(_KEY)
+    return found.withColumn("_matched", F.coalesce(first & rule_holds(), F.lit(False)))
 
 
 def tag_matching_rules(posts: DataFrame, rules: DataFrame, text: str = "text") -> DataFrame:
     """One row per (post, rule) where the rule holds: the post's columns plus ``rule_id`` and ``tag``."""
-    joined = _join_rules(posts, rules, "inner", text)
-    return joined.drop("terms", *_FEATURES)
+    return _candidates(posts, rules, "inner", text).filter("_matched").select(*posts.columns, "rule_id", "tag")
 
 
-def filter_by_rules(posts: DataFrame, rules: DataFrame, text: str = "text") -> DataFrame:
-    """Posts for which at least one rule holds, each exactly once."""
-    return _join_rules(posts, rules, "left_semi", text).drop(*_FEATURES)
+def filter_by_rules(posts: DataFrame, rules: DataFrame, text: str = "text", keys: Sequence[str] = ("post_id",)) -> DataFrame:
+    """Posts for which at least one rule holds, each exactly once; ``keys`` must identify a post."""
+    return tag_matching_rules(posts, rules, text).drop("rule_id", "tag").dropDuplicates(list(keys))
 
 
-def posts_without_rule(posts: DataFrame, rules: DataFrame, text: str = "text") -> DataFrame:
-    """Posts for which no rule holds."""
-    return _join_rules(posts, rules, "left_anti", text).drop(*_FEATURES)
+def posts_without_rule(posts: DataFrame, rules: DataFrame, text: str = "text", keys: Sequence[str] = ("post_id",)) -> DataFrame:
+    """Posts for which no rule holds; ``keys`` must identify a post."""
+    # Every post has the anchor of rules for any post, so it keeps a row.
+    rows = _candidates(posts, rules, "left", text).filter(F.col("_matched") | (F.col(_KEY) == _ANY))
+    others = [F.any_value(c).alias(c) for c in posts.columns if c not in keys]
+    judged = rows.groupBy(*keys).agg(*others, F.bool_or("_matched").alias("_matched"))
+    return judged.filter(~F.col("_matched")).select(*posts.columns)
 
 
 def rule_overlap(matches: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ Scoring rule, for a text cleaned by :func:`postlens.functions.text.clean_text`:
 
 Execution: every token is paired with its two predecessors inside the row
 (array functions, no ``lag`` and so no shuffle), exploded, and joined to the
-lexicon as a size-checked broadcast; only hits survive the inner join.  Hits
-are summed per row key - decimals, so the sum does not depend on order and an
-exact zero stays ``Neutral`` - and joined back to the rows.  When the input is
-already hash-partitioned by the key (current posts are), neither the
-aggregation nor the join back adds an exchange.
+lexicon as a size-checked broadcast; only hits survive, and the row itself, which
+travels with its first token.  Hits are summed per row key - decimals, so the sum
+does not depend on order and an exact zero stays ``Neutral``.  The input is read
+once, and when it is already hash-partitioned by the key (current posts are), the
+aggregation adds no exchange.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql.types import DecimalType
 
 from postlens.functions.sentiment import sentiment_label
 from postlens.functions.text import clean_text, score_tokens
+from postlens.operators.elements import CARRIER, ELEMENT, with_element_totals
 from postlens.session import is_bounded
 
 _NEGATION = Decimal("-0.5")
@@ -75,46 +76,55 @@ def prepare_lexicon(lexicon: DataFrame | Lexicon) -> Lexicon:
     )
 
 
-def token_hits(
-    tokens: DataFrame, keys: Sequence[str], lexicon: DataFrame | Lexicon, tokens_col: str = "_tokens"
-) -> DataFrame:
-    """One row per lexicon hit: the row key, the adjusted ``p`` and ``s``, and the token."""
-    arr = F.col(tokens_col)
-    context = F.transform(
+def _in_context(tokens: str) -> Column:
+    """Each token with the two before it."""
+    arr = F.col(tokens)
+    return F.transform(
         arr,
-        lambda t, i: F.struct(
-            t.alias("_token"), F.get(arr, i - 1).alias("_prev1"), F.get(arr, i - 2).alias("_prev2")
-        ),
+        lambda t, i: F.struct(t.alias("_token"), F.get(arr, i - 1).alias("_prev1"), F.get(arr, i - 2).alias("_prev2")),
     )
-    exploded = tokens.select(*keys, F.explode(context).alias("_c")).select(*keys, "_c.*")
+
+
+def _with_hits(tokens: DataFrame, lexicon: DataFrame | Lexicon, how: str = "inner") -> DataFrame:
+    """Join tokens in context to the lexicon: ``hit_polarity`` and ``hit_subjectivity`` of each hit."""
     lex = prepare_lexicon(lexicon)
-    hits = exploded.join(lex.terms, "_token").join(lex.modifiers, "_prev1", "left")
-    hits = hits.withColumn(
-        "_neg_at", F.when(F.col("i").isNotNull(), F.col("_prev2")).otherwise(F.col("_prev1"))
-    ).join(lex.negators, F.col("_neg_at") == F.col("_negator"), "left")
-    p = F.when(F.col("i").isNotNull(), F.least(F.greatest(F.col("p") * F.col("i"), F.lit(-1)), F.lit(1))).otherwise(
-        F.col("p")
-    )
-    s = F.when(F.col("i").isNotNull(), F.least(F.greatest(F.col("s") * F.col("i"), F.lit(0)), F.lit(1))).otherwise(
-        F.col("s")
+    hits = tokens.join(lex.terms, "_token", how).join(lex.modifiers, "_prev1", "left")
+    hits = hits.withColumn("_neg_at", F.when(F.col("i").isNotNull(), F.col("_prev2")).otherwise(F.col("_prev1"))).join(
+        lex.negators, F.col("_neg_at") == F.col("_negator"), "left"
     )
-    p = F.when(F.col("_negator").isNotNull(), p * F.lit(_NEGATION)).otherwise(p)
-    return hits.select(*keys, "_token", p.alias("hit_polarity"), s.alias("hit_subjectivity"))
+
+    def scaled(score: str, least: int) -> Column:
+        # greatest() and least() skip nulls, so a token that is no hit is left out here.
+        changed = F.col("i").isNotNull() & F.col(score).isNotNull()
+        return F.when(changed, F.least(F.greatest(F.col(score) * F.col("i"), F.lit(least)), F.lit(1))).otherwise(F.col(score))
+
+    polarity = F.when(F.col("_negator").isNotNull(), scaled("p", -1) * F.lit(_NEGATION)).otherwise(scaled("p", -1))
+    return hits.withColumns({"hit_polarity": polarity, "hit_subjectivity": scaled("s", 0)})
 
 
-def hit_totals(
+def token_hits(
     tokens: DataFrame, keys: Sequence[str], lexicon: DataFrame | Lexicon, tokens_col: str = "_tokens"
 ) -> DataFrame:
-    """Per row key: exact decimal sums of hit polarity and subjectivity, and the hit count."""
-    return (
-        token_hits(tokens, keys, lexicon, tokens_col)
-        .groupBy(*keys)
-        .agg(
-            F.sum("hit_polarity").alias("_sum_p"),
-            F.sum("hit_subjectivity").alias("_sum_s"),
-            F.count("*").alias("_hits"),
-        )
-    )
+    """One row per lexicon hit: the row key, the token and its adjusted ``hit_polarity`` and ``hit_subjectivity``."""
+    exploded = tokens.select(*keys, F.explode(_in_context(tokens_col)).alias("_c")).select(*keys, "_c.*")
+    return _with_hits(exploded, lexicon).select(*keys, "_token", "hit_polarity", "hit_subjectivity")
+
+
+def with_hit_totals(
+    df: DataFrame, keys: Sequence[str], lexicon: DataFrame | Lexicon, tokens_col: str = "_tokens"
+) -> DataFrame:
+    """``df`` with exact decimal sums of hit polarity and subjectivity, and the number of hits (0 without any)."""
+
+    def find(elements: DataFrame) -> DataFrame:
+        hits = _with_hits(elements.select("*", f"{ELEMENT}.*").drop(ELEMENT), lexicon, "left")
+        return hits.filter(F.col(CARRIER) | F.col("hit_polarity").isNotNull())
+
+    totals = [
+        F.sum("hit_polarity").alias("_sum_p"),
+        F.sum("hit_subjectivity").alias("_sum_s"),
+        F.count("hit_polarity").alias("_hits"),
+    ]
+    return with_element_totals(df, keys, _in_context(tokens_col), find, totals)
 
 
 def score(
@@ -129,21 +139,18 @@ def score(
     ``keys`` must identify a row of ``df``.  ``cleaned`` overrides the cleaner
     (default: :func:`clean_text` of ``text``).
     """
-    keys = list(keys)
     processed = cleaned if cleaned is not None else clean_text(text)
-    with_text = df.withColumn("processed_text", processed)
-    tokens = with_text.select(*keys, score_tokens("processed_text").alias("_tokens"))
-    totals = hit_totals(tokens, keys, lexicon)
-    joined = with_text.join(totals.hint("shuffle_hash"), keys, "left")
+    tokens = df.withColumn("processed_text", processed).withColumn("_tokens", score_tokens("processed_text"))
+    totals = with_hit_totals(tokens, list(keys), lexicon).drop("_tokens")
 
     def mean(total: str) -> Column:
         return (
             F.when(F.col("processed_text").isNull(), F.lit(None).cast("double"))
-            .when(F.col("_hits").isNull(), F.lit(0.0))
+            .when(F.col("_hits") == 0, F.lit(0.0))
             .otherwise(F.col(total).cast("double") / F.col("_hits"))
         )
 
-    out = joined.withColumn("polarity", mean("_sum_p")).withColumn("subjectivity", mean("_sum_s"))
+    out = totals.withColumn("polarity", mean("_sum_p")).withColumn("subjectivity", mean("_sum_s"))
     out = out.withColumn("sentiment", sentiment_label("polarity"))
     return out.drop("_sum_p", "_sum_s", "_hits")
 
@@ -151,13 +158,10 @@ def score(
 def lexicon_coverage(posts: DataFrame, lexicon: DataFrame | Lexicon, key: str = "post_id", group: str = "lang") -> DataFrame:
     """Per ``group`` value: posts, posts with at least one hit, tokens and hits."""
     tokens = posts.select(key, group, score_tokens(clean_text("text")).alias("_tokens"))
-    hits = hit_totals(tokens.select(key, "_tokens"), [key], lexicon)
-    per_post = tokens.join(hits.hint("shuffle_hash"), key, "left")
+    per_post = with_hit_totals(tokens.withColumn("_n_tokens", F.size("_tokens")), [key], lexicon)
     return per_post.groupBy(group).agg(
         F.count("*").alias("n_posts"),
-        F.count("_hits").alias("n_scored"),
-        F.coalesce(F.sum(F.when(F.col("_tokens").isNotNull(), F.size("_tokens"))), F.lit(0))
-        .cast("bigint")
-        .alias("n_tokens"),
-        F.coalesce(F.sum("_hits"), F.lit(0)).cast("bigint").alias("n_hits"),
+        F.count(F.when(F.col("_hits") > 0, 1)).alias("n_scored"),
+        F.coalesce(F.sum(F.greatest("_n_tokens", F.lit(0))), F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.sum("_hits").cast("bigint").alias("n_hits"),
     )

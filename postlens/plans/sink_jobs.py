@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from postlens.functions import messages as M
 from postlens.operators.scoring import Lexicon, prepare_lexicon, score
+from postlens.plans.feed_jobs import ingest_to_table
 from postlens.plans.message_jobs import KEYED_TOPIC, RAW_SCORED_COLUMNS, RAW_TOPIC, record_topics, score_records
 from postlens.plans.posts import SCORED_COLUMNS, load_scored_posts
 from postlens.session import new_work_dir, read_table
-from postlens.sources import feed
 from postlens.sources.tables import latest_version, read_latest, write_version
 from postlens.sources.topic import Topics
 
@@ -38,8 +38,9 @@ def append_parquet(df: DataFrame, folder: str, partition_by: list[str] | None =
 def parquet_sink(spark: SparkSession, tables_dir: str, partition_by: tuple[str, ...] = ("sentiment",)) -> DataFrame:
     """Scored current posts appended to a Parquet folder partitioned by ``partition_by``, read back."""
     folder = new_work_dir(spark, "scored_posts")
-    append_parquet(load_scored_posts(spark, tables_dir).select(*SCORED_COLUMNS), folder, list(partition_by))
-    return spark.read.parquet(folder).select(*SCORED_COLUMNS)
+    scored = load_scored_posts(spark, tables_dir).select(*SCORED_COLUMNS)
+    append_parquet(scored, folder, list(partition_by))
+    return spark.read.schema(scored.schema).parquet(folder).select(*SCORED_COLUMNS)
 
 
 def compact_output(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
@@ -71,10 +72,12 @@ def raw_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.published(spark, RAW_TOPIC)
 
 
-def land_feed(lines: DataFrame, topics: Topics, quarantine: str) -> None:
-    """The producer: accepted posts to ``posts.keyed`` as keyed messages, rejected lines to ``quarantine``."""
-    posts, rejects = feed.split_feed(lines)
-    rejects.write.mode("append").parquet(quarantine)
+def land_feed(lines: DataFrame, topics: Topics, table: str) -> None:
+    """The producer: lines parsed once into the table folder ``table``, and its posts published to ``posts.keyed``.
+
+    Rejected lines stay in that table with their reasons (see :func:`ingest_to_table`).
+    """
+    posts, _ = ingest_to_table(lines, table)
     topics.write(keyed_messages(posts), KEYED_TOPIC)
 
 
@@ -82,7 +85,7 @@ def land_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed responses parsed, bad lines quarantined, posts published as keyed messages; read back."""
     work = new_work_dir(spark, "land_feed")
     topics = Topics(folder=f"{work}/topics")
-    land_feed(read_table(spark, tables_dir, "feed_lines"), topics, f"{work}/quarantine")
+    land_feed(read_table(spark, tables_dir, "feed_lines"), topics, f"{work}/landed")
     return topics.published(spark, KEYED_TOPIC).select("key", "value")
 
 

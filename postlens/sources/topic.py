@@ -13,6 +13,7 @@ once.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from postlens.sources.tables import latest_version, read_latest, write_version
+
 # The broker's source schema.
 RECORD_SCHEMA = StructType(
     [
@@ -42,7 +45,8 @@ RECORD_SCHEMA = StructType(
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 RECORD_KEY = ["topic", "partition", "offset"]
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Offsets by which Kafka names a partition's first record and the one after its last.
+_EARLIEST, _LATEST = -2, -1
 
 
 def _offset_bounds(df: DataFrame, starting: dict[int, int] | None, ending: dict[int, int] | None) -> DataFrame:
@@ -58,11 +62,16 @@ def _offset_bounds(df: DataFrame, starting: dict[int, int] | None, ending: dict[
 
 @dataclass(frozen=True)
 class Topics:
-    """Where topics live: a Kafka cluster or a folder of broker records."""
+    """Where topics live: a Kafka cluster or a folder of broker records.
+
+    ``partitions`` is the number of partitions of a topic.  Only reading a Kafka
+    topic between offsets by partition needs it, as Kafka wants all of them named.
+    """
 
     bootstrap_servers: str | None = None
     folder: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         if (self.bootstrap_servers is None) == (self.folder is None):
@@ -74,6 +83,13 @@ class Topics:
             reader = reader.option(k, v)
         return reader
 
+    def kafka_offsets(self, topic: str, offsets: dict[int, int], otherwise: int) -> str:
+        """Offsets by partition as Kafka's connector reads them, ``otherwise`` in those not named."""
+        if self.partitions is None:
+            raise ValueError("offsets by partition need the topic's number of partitions")
+        every = dict.fromkeys(range(self.partitions), otherwise) | offsets
+        return json.dumps({topic: {str(p): offset for p, offset in sorted(every.items())}})
+
     def read(
         self,
         spark: SparkSession,
@@ -83,14 +99,10 @@ class Topics:
     ) -> DataFrame:
         """All records of ``topic`` between per-partition offsets (default earliest to latest), once each."""
         if self.bootstrap_servers is not None:
-            import json
-
             reader = self._kafka(spark.read).option("subscribe", topic)
-            start = {topic: {str(p): o for p, o in starting.items()}} if starting else "earliest"
-            end = {topic: {str(p): o for p, o in ending.items()}} if ending else "latest"
-            reader = reader.option("startingOffsets", start if isinstance(start, str) else json.dumps(start))
-            reader = reader.option("endingOffsets", end if isinstance(end, str) else json.dumps(end))
-            return reader.load()
+            start = self.kafka_offsets(topic, starting, _EARLIEST) if starting else "earliest"
+            end = self.kafka_offsets(topic, ending, _LATEST) if ending else "latest"
+            return reader.option("startingOffsets", start).option("endingOffsets", end).load()
         records = spark.read.schema(RECORD_SCHEMA).parquet(self.folder).filter(F.col("topic") == topic)
         return distinct_records(_offset_bounds(records, starting, ending))
 
@@ -99,29 +111,46 @@ class Topics:
         spark: SparkSession,
         topic: str,
         max_files_per_trigger: int | None = None,
-        starting: dict[int, int] | None = None,
+        starting: dict[int, int] | str = "earliest",
+        checkpoint: str | None = None,
     ) -> DataFrame:
         """Records of ``topic`` as a stream, once each, however old they are.
 
-        ``starting`` gives the first offset by partition; partitions it does not
-        name start at their earliest record.  For Kafka, ``options`` may set
-        ``startingOffsets`` instead.  A restart continues from its checkpoint.
+        ``starting`` is ``"earliest"``, ``"latest"`` (only records that come after the
+        first run began) or the first offset by partition; partitions that it does not
+        name start at their earliest record.  It counts for a query's first run: a
+        restart continues from its checkpoint, whatever ``starting`` then says.  For a
+        folder the start is kept beside ``checkpoint``, the query's checkpoint folder,
+        which any start but the earliest needs.
 
         A folder may hold exact copies of a record.  They are dropped by offset,
         with a few bytes of state for each record, kept on disk by RocksDB.
         """
         if self.bootstrap_servers is not None:
-            import json
-
-            start = json.dumps({topic: {str(p): o for p, o in starting.items()}}) if starting else "earliest"
-            reader = spark.readStream.option("startingOffsets", start)
-            return self._kafka(reader).option("subscribe", topic).load()
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+            start = starting if isinstance(starting, str) else self.kafka_offsets(topic, starting, _EARLIEST)
+            return self._kafka(spark.readStream.option("startingOffsets", start)).option("subscribe", topic).load()
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        first = self._first_offsets(spark, topic, starting, checkpoint)
         records = reader.parquet(self.folder).filter(F.col("topic") == topic)
-        return _offset_bounds(records, starting, None).dropDuplicates(RECORD_KEY)
+        return _offset_bounds(records, first, None).dropDuplicates(RECORD_KEY)
+
+    def _first_offsets(self, spark: SparkSession, topic: str, starting: dict[int, int] | str, checkpoint: str | None) -> dict[int, int]:
+        """The first offset by partition that a query on ``checkpoint`` reads, settled by its first run."""
+        if checkpoint is None:
+            if starting != "earliest":
+                raise ValueError("a start other than the earliest record needs the query's checkpoint folder")
+            return {}
+        kept = f"{checkpoint.rstrip('/')}-start"
+        if latest_version(spark, kept) is None:
+            if starting == "latest":
+                records = spark.read.schema(RECORD_SCHEMA).parquet(self.folder).filter(F.col("topic") == topic)
+                first = records.groupBy("partition").agg((F.max("offset") + 1).alias("offset"))
+            else:
+                first = spark.createDataFrame(list(starting.items()) if isinstance(starting, dict) else [], "partition int, offset long")
+            write_version(first, kept)
+        return {r["partition"]: r["offset"] for r in read_latest(spark, kept).collect()}
 
     def write(self, records: DataFrame, topic: str) -> None:
         """Publish ``key``/``value`` rows (key may be null) to ``topic``."""

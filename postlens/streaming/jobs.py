@@ -111,35 +111,34 @@ def topic_stream(spark: SparkSession, tables_dir: str, topic: str = KEYED_TOPIC)
     return spark.read.parquet(f"{work}/out").select(*RECORD_COLUMNS)
 
 
-def console_sink(spark: SparkSession, tables_dir: str, num_rows: int = 1_000_000, truncate: bool = False) -> DataFrame:
-    """Both topics' records, value cast to a string, printed batch by batch by Spark's console sink.
+def console_sink(spark: SparkSession, tables_dir: str, truncate: int | None = None) -> DataFrame:
+    """Both topics' records, value cast to a string, every batch printed whole; ``truncate`` cuts long texts.
 
-    That sink gathers the rows it prints on the driver, so ``num_rows`` bounds a
-    batch; :func:`print_batch` prints batches of any size.
-
-    Returns the rows the stream consumed (the same projection, as a batch).
+    Returns the rows that the stream delivered, exact copies included.
     """
     work = new_work_dir(spark, "console_sink")
-    records = table_stream(spark, tables_dir, "topic_records")
-    shown = records.select("topic", "partition", "offset", M.cast_value("value").alias("value_text"))
-    writer = (
-        shown.writeStream.format("console")
-        .option("truncate", str(truncate).lower())
-        .option("numRows", num_rows)
-        .option("checkpointLocation", f"{work}/checkpoint")
-    )
-    run(writer, query_name="console_sink")
-    return read_table(spark, tables_dir, "topic_records").distinct().select(
-        "topic", "partition", "offset", M.cast_value("value").alias("value_text")
-    )
+    sink = BatchSink(f"{work}/out")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("topic", "partition", "offset", M.cast_value("value").alias("value_text")).persist()
+        sink.write(rows, batch_id)
+        print_batch(rows, truncate)
+        rows.unpersist()
+
+    writer = table_stream(spark, tables_dir, "topic_records").writeStream.foreachBatch(each_batch)
+    run(writer.option("checkpointLocation", f"{work}/checkpoint"), query_name="console_sink")
+    return sink.read(spark)
 
 
-def topic_stream_from_offset(spark: SparkSession, tables_dir: str, starting: dict[int, int] | None = None) -> DataFrame:
-    """The keyed topic as a stream from a chosen offset by partition, by default 20 in the first four."""
+def topic_stream_from_offset(spark: SparkSession, tables_dir: str, starting: dict[int, int] | str | None = None) -> DataFrame:
+    """The keyed topic as a stream from a chosen start, by default offset 20 in the first four partitions.
+
+    Restarted once without a start, which continues from the checkpoint.
+    """
     work = new_work_dir(spark, "topic_stream_from_offset")
-    starting = starting if starting is not None else dict.fromkeys(range(4), 20)
-    for _ in range(2):
-        records = record_stream_topics(tables_dir).read_stream(spark, KEYED_TOPIC, starting=starting)
+    for start in (dict.fromkeys(range(4), 20) if starting is None else starting, "earliest"):
+        topics = record_stream_topics(tables_dir)
+        records = topics.read_stream(spark, KEYED_TOPIC, starting=start, checkpoint=f"{work}/checkpoint")
         writer = records.select(*RECORD_COLUMNS).writeStream.format("parquet").option("path", f"{work}/out")
         run(writer.option("checkpointLocation", f"{work}/checkpoint"), query_name="topic_stream_from_offset")
     return spark.read.parquet(f"{work}/out").select(*RECORD_COLUMNS)

@@ -18,6 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlens.session import bounded_broadcast, read_if_exists
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class BatchSink:
     """Idempotent per-batch Parquet output under ``root``."""
@@ -72,22 +75,36 @@ class BatchSink:
         return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows, each batch once."""
+        """All committed rows, each batch once; there must be a batch."""
         data = spark.read.option("basePath", self._data).parquet(self._data)
         chosen = bounded_broadcast(self.commits(spark))
         return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
-def print_batch(batch: DataFrame) -> None:
+def print_batch(batch: DataFrame, truncate: int | None = None) -> None:
     """Print every row of a micro-batch as a line of JSON; an empty batch prints nothing.
 
-    Rows are fetched one partition at a time, so the driver never holds the
+    ``truncate`` cuts texts to so many characters.  Rows are fetched one partition at a time, so the driver never holds the
     batch.  Persist the batch first, or each partition is computed again.
     """
+    if truncate is not None:
+        batch = batch.select(*[F.left(c, F.lit(truncate)).alias(c) if kind == "string" else c for c, kind in batch.dtypes])
     for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")).toLocalIterator():
         print(row["line"])
 
 
+def _start_with_state_on_disk(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB; other queries of the session keep their own setting."""
+    conf = SparkSession.active().conf
+    before = conf.get(_STATE_STORE, None)
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        # A query copies the session's settings when it starts.
+        return writer.start()
+    finally:
+        conf.unset(_STATE_STORE) if before is None else conf.set(_STATE_STORE, before)
+
+
 def run(
     writer: DataStreamWriter,
     trigger: str | None = "available_now",
@@ -107,7 +124,7 @@ def run(
         writer = writer.trigger(availableNow=True)
     elif trigger is not None:
         writer = writer.trigger(processingTime=trigger)
-    query = writer.start()
+    query = _start_with_state_on_disk(writer)
     if wait_seconds is None:
         query.awaitTermination()
     else:

@@ -3,6 +3,7 @@
 The posts and accounts below are made up for the test.
 """
 
+import random
 import re
 
 from postlens.operators import rules as R
@@ -80,6 +81,36 @@ def test_matches_equal_brute_force(spark):
     assert len(expected) > 3
 
 
+def test_thousands_of_rules_equal_brute_force(spark):
+    rng = random.Random(8)
+    words, names = [f"w{i}" for i in range(300)], ["ann", "bob", "cy", None]
+    flag = lambda: rng.choice([True, False, None])
+    posts = [
+        (i, " ".join(rng.choice(["", "#"]) + w for w in rng.choices(words, k=rng.randint(0, 12))), rng.choice(names), rng.choice(names),
+         rng.choice([5, 6, None]), rng.choice(["en", "FR", None]), *(flag() for _ in range(6)))
+        for i in range(60)
+    ]
+    kinds = {
+        "keyword": words, "hashtag": words, "phrase": [f"{a} {b}" for a, b in zip(words, words[7:])], "from": names[:3], "to": names[:3],
+        "conversation_id": ["5", "6", "x"], "has": ["media", "links", "x"], "is": ["retweet", "reply", "quote", "verified"], "lang": ["en", "fr"],
+    }
+
+    def term():
+        kind = rng.choice(["keyword"] * 6 + list(kinds))
+        return t(kind, rng.choice(kinds[kind]), rng.random() < 0.15)
+
+    rules = [(i, None, [[term() for _ in range(rng.choice([1, 1, 2, 30]))] for _ in range(rng.randint(1, 3))]) for i in range(5000)]
+    rules += [(5000, None, []), (5001, None, [[]])]
+    frames = spark.createDataFrame(posts, POST_SCHEMA), spark.createDataFrame(rules, RULE_SCHEMA)
+    found = R.tag_matching_rules(*frames)
+    expected = sorted((p[0], rule_id) for p in posts for rule_id, _, clauses in rules if brute_force(p, clauses))
+    assert sorted((r.post_id, r.rule_id) for r in found.collect()) == expected
+    assert len(expected) > 1000
+    for matched in (found, R.filter_by_rules(*frames), R.posts_without_rule(*frames)):
+        plan = matched._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_filter_and_without_partition_the_posts(spark):
     posts = spark.createDataFrame(POSTS, POST_SCHEMA)
     rules = spark.createDataFrame(RULES, RULE_SCHEMA)

@@ -10,6 +10,8 @@ import pytest
 
 from postlens.functions.sentiment import sentiment_label
 from postlens.operators.scoring import score
+from postlens.plans.message_jobs import score_raw_messages
+from postlens.plans.posts import score_posts
 
 LEXICON = [
     ("good", "term", "0.55", "0.50", "1.00"),
@@ -48,6 +50,8 @@ def test_modifiers_negators_and_clamping(spark, lexicon):
             None,
             "A Very GOOD!",
             "not good",
+            "A very long, not short, good story",
+            "",
         ],
     )
     assert got[0][0] == pytest.approx(0.6875)
@@ -63,11 +67,21 @@ def test_modifiers_negators_and_clamping(spark, lexicon):
     # The cleaner trims the characters of '[link]' from both ends, so a leading
     # 'not' loses its 'n' and no longer negates.
     assert got[8][0] == pytest.approx(0.55)
+    # A modifier or negator before a word without a score changes nothing.
+    assert got[9][:2] == (pytest.approx(0.55), pytest.approx(0.5))
+    assert got[10] == (0.0, 0.0, "Neutral")
 
 
-def test_scores_stay_in_range_and_all_labels_occur(spark, small):
-    from postlens.plans.posts import score_posts
+@pytest.mark.parametrize("job, table", [(score_posts, "feed_posts"), (score_raw_messages, "topic_records")])
+def test_scoring_scans_its_table_once(spark, small, job, table):
+    scored = job(spark, small)
+    scored.collect()
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and f"{table}.parquet" in line for line in final.splitlines()) == 1
+
 
+def test_scores_stay_in_range_and_all_labels_occur(spark, small):
     rows = score_posts(spark, small).collect()
     assert {r.sentiment for r in rows} >= {"Negative", "Neutral", "Positive"}
     for r in rows:

@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from postlens.functions.messages import json_text
+from postlens.functions.messages import json_text, raw_message_text
 from postlens.plans.message_jobs import KEYED_TOPIC, RAW_TOPIC, score_records
 from postlens.sources.feed import parse_feed_lines
-from postlens.sources.topic import Topics
+from postlens.sources.topic import RECORD_SCHEMA, Topics
 from postlens.streaming.jobs import stream_scored_raw
 from postlens.streaming.sinks import BatchSink, run
 
@@ -33,13 +33,30 @@ def test_every_record_arrives_once(spark, topics, scratch):
     assert same_rows(spark.read.parquet(f"{scratch}/out"), topics.read(spark, KEYED_TOPIC))
 
 
-def test_starting_offsets(spark, topics, scratch):
-    stream = topics.read_stream(spark, KEYED_TOPIC, starting={0: 20})
-    run(stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ckpt"))
+def test_a_start_counts_for_the_first_run_only(spark, topics, scratch):
+    for start in ({0: 20}, "latest", {0: 30, 1: 5}):
+        stream = topics.read_stream(spark, KEYED_TOPIC, starting=start, checkpoint=f"{scratch}/ckpt", max_files_per_trigger=4)
+        run(stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ckpt"))
+        later = [(b"k", b"v", KEYED_TOPIC, 0, offset, None, 0) for offset in (3, 1_000_000)]
+        spark.createDataFrame(later, RECORD_SCHEMA).write.mode("append").parquet(topics.folder)
     expected = topics.read(spark, KEYED_TOPIC).where("partition <> 0 or offset >= 20")
     assert same_rows(spark.read.parquet(f"{scratch}/out"), expected)
 
 
+def test_latest_gives_records_added_later(spark, topics, scratch):
+    later = spark.createDataFrame([(b"k", b"v", KEYED_TOPIC, p, 1_000_000, None, 0) for p in (0, 99)], RECORD_SCHEMA)
+    for _ in range(2):
+        stream = topics.read_stream(spark, KEYED_TOPIC, starting="latest", checkpoint=f"{scratch}/ckpt")
+        run(stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ckpt"))
+        later.write.mode("append").parquet(topics.folder)
+    assert same_rows(spark.read.schema(RECORD_SCHEMA).parquet(f"{scratch}/out"), later)
+
+
+def test_kafka_offsets_name_every_partition():
+    topics = Topics(bootstrap_servers="broker:9092", partitions=3)
+    assert topics.kafka_offsets("posts", {1: 7}, -2) == '{"posts": {"0": -2, "1": 7, "2": -2}}'
+
+
 def test_crash_after_commit_is_replayed(spark, topics, scratch):
     sink, crashes = BatchSink(f"{scratch}/out"), [True]
 
@@ -69,9 +86,13 @@ def test_console_gets_all_scored_rows(spark, small, topics, scratch, capsys):
 
 
 def test_numbers_keep_their_text(spark):
-    rows = [('{"text":17.0}', "17.0"), ('{"text":1e3}', "1e3"), ('{"text":17}', "17"), ('{"text":"a"}', "a"), ('{"id":1}', None), ("x", None)]
-    got = spark.createDataFrame(rows, "value string, expected string").select(json_text(F.col("value").cast("binary")).alias("text"), "expected")
-    assert [r["text"] for r in got.collect()] == [r[1] for r in rows]
+    texts = {
+        '{"text":17.0}': "17.0", '{"text":1e3}': "1e3", '{"text":17}': "17", '{"text":"a"}': "a", '{"id":1}': None, "x": None,
+        '{"text":"a","text":"b"}': "b",
+    }
+    values = spark.createDataFrame([(v,) for v in texts], "value string").select(F.col("value").cast("binary"))
+    for read in (json_text, raw_message_text):
+        assert [r[0] for r in values.select(read("value")).collect()] == list(texts.values())
 
 
 def test_only_full_instants_are_times(spark):
