@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.ml import classifier
+from postlens.ml.lexicon import learn_lexicon
+from postlens.operators.scoring import score
 from postlens.plans.posts import load_current_posts, load_scored_posts
 from postlens.session import new_work_dir, read_table
 
@@ -56,3 +58,22 @@ def lexicon_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = load_scored_posts(spark, tables_dir).filter(F.col("text").isNotNull())
     predicted = classifier.predict(model, scored.select("post_id", "text", "sentiment"), keep=["post_id", "sentiment"])
     return predicted.groupBy("sentiment", "prediction").agg(F.count("*").alias("n_posts"))
+
+
+def distinct_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled posts with text and label, copies of a post once."""
+    return classifier.eligible(read_table(spark, tables_dir, "labelled_posts")).dropDuplicates(["post_id"])
+
+
+def learn_sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A lexicon learned from the training split, written as a table that scoring accepts."""
+    train = distinct_labelled(spark, tables_dir).filter(F.col("split") == "train")
+    folder = new_work_dir(spark, "learned_lexicon")
+    learn_lexicon(train, read_table(spark, tables_dir, "lexicon_entries")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def lexicon_sentiment_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-given labels cross-tabulated against the lexicon's."""
+    scored = score(distinct_labelled(spark, tables_dir), read_table(spark, tables_dir, "lexicon_entries"))
+    return scored.groupBy("label", "sentiment").agg(F.count("*").alias("n_posts"))

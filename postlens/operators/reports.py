@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
-from postlens.functions.text import match_hashtags
+from postlens.functions.text import clean_text, match_hashtags, score_tokens
+from postlens.operators.scoring import Lexicon, token_hits
 from postlens.session import bounded_broadcast
 
 
@@ -53,6 +54,38 @@ def daily_rule_sentiment(scored_matches: DataFrame, time_col: str = "created_at"
     )
 
 
+def rule_sentiment_shift(scored_matches: DataFrame, time_col: str = "created_at") -> DataFrame:
+    """Per rule and calendar day: the share of positive and negative posts, and its change from the day before.
+
+    Posts without a sentiment are left out.  Changes are null where the rule has no
+    post on the calendar day before, so a gap never compares distant days.
+    """
+    share = lambda label: F.avg((F.col("sentiment") == label).cast("double"))
+    daily = (
+        scored_matches.filter(F.col("sentiment").isNotNull())
+        .groupBy("rule_id", F.to_date(time_col).alias("day"))
+        .agg(F.count("*").alias("n_posts"), share(POSITIVE).alias("positive_share"), share(NEGATIVE).alias("negative_share"))
+    )
+    # A frame of exactly one day: days are numbered, and rows are one for each rule and day.
+    day_before = Window.partitionBy("rule_id").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    change = lambda column: F.col(column) - F.max(column).over(day_before)
+    return daily.withColumns({"positive_change": change("positive_share"), "negative_change": change("negative_share")})
+
+
+def rule_sentiment_drivers(matches: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
+    """Per rule and lexicon word: the matched posts that use it, its uses, and the polarity they add.
+
+    ``matches`` has a row for each post and rule it matches, with the post's ``text``.
+    """
+    keys = ["rule_id", "post_id"]
+    hits = token_hits(matches.select(*keys, score_tokens(clean_text("text")).alias("_tokens")), keys, lexicon)
+    # First by post, so that a post counts once and a word of many posts is combined before the shuffle by word.
+    by_post = hits.groupBy(*keys, "_token").agg(F.count("*").alias("n_hits"), F.sum("hit_polarity").alias("polarity_sum"))
+    return by_post.groupBy("rule_id", F.col("_token").alias("word")).agg(
+        F.count("*").alias("n_posts"), F.sum("n_hits").alias("n_hits"), F.sum("polarity_sum").cast("double").alias("polarity_sum")
+    )
+
+
 def author_sentiment(scored: DataFrame) -> DataFrame:
     """Per author_id: posts, posts per label and mean polarity."""
     return scored.groupBy("author_id").agg(
@@ -79,6 +112,36 @@ def conversation_sentiment(scored: DataFrame) -> DataFrame:
     )
 
 
+def thread_reply_sentiment(scored: DataFrame) -> DataFrame:
+    """Per thread with replies: the root post's sentiment, the replies' mean polarity, and how many share the root's sentiment.
+
+    A thread's root is the post whose ``post_id`` is the ``conversation_id``.  Its
+    columns are null when the root is missing or has no sentiment.
+
+    Each post gives a part to its own thread as a root and to the thread it replies
+    in, so one aggregation joins both sides.  It is combined before the shuffle,
+    and a thread with a large share of all replies is a few counts by then.
+    """
+    is_reply = F.col("is_reply") & F.col("conversation_id").isNotNull() & (F.col("conversation_id") != F.col("post_id"))
+    part = lambda thread, root: F.struct(thread.alias("conversation_id"), F.lit(root).alias("root"))
+    parts = F.array_compact(F.array(part(F.col("post_id"), True), F.when(is_reply, part(F.col("conversation_id"), False))))
+    posts = scored.select("polarity", "sentiment", F.inline(parts))
+    reply = lambda value: F.when(~F.col("root"), value)
+    of_root = lambda column: F.max(F.when(F.col("root"), F.col(column))).alias(f"root_{column}")
+    labels = [NEGATIVE, NEUTRAL, POSITIVE]
+    threads = posts.groupBy("conversation_id").agg(
+        of_root("polarity"),
+        of_root("sentiment"),
+        F.count(reply(F.lit(1))).alias("n_replies"),
+        F.avg(reply(F.col("polarity"))).alias("avg_reply_polarity"),
+        *[F.count(reply(F.when(F.col("sentiment") == label, 1))).alias(label) for label in labels],
+    )
+    agree = F.coalesce(*[F.when(F.col("root_sentiment") == label, F.col(label)) for label in labels])
+    return threads.filter(F.col("n_replies") > 0).select(
+        "conversation_id", "root_polarity", "root_sentiment", "n_replies", agree.alias("n_agree"), "avg_reply_polarity"
+    )
+
+
 def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each ``group`` by ``order``."""
     w = Window.partitionBy(group).orderBy(*order)

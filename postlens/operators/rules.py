@@ -37,6 +37,11 @@ _AUTHOR, _REPLY_TO, _LANG = "_m_author", "_m_reply_to", "_m_lang"
 _KEYS, _KEY = "_m_keys", "_m_key"
 _FEATURES = [_TOKENS, _TAGS, _PADDED, _AUTHOR, _REPLY_TO, _LANG, _KEYS]
 
+# What rule terms read of a post besides its text.
+_POST_FIELDS = {"author": "string", "reply_to": "string", "lang": "string", "conversation_id": "long"} | dict.fromkeys(
+    [*HAS_FLAGS.values(), *IS_FLAGS.values()], "boolean"
+)
+
 # The anchor of rules that any post may match.
 _ANY = "*"
 # Kinds of terms by how many posts have one of them, fewest first; their position is the first letter of an anchor.
@@ -99,7 +104,11 @@ def _post_keys() -> Column:
 
 
 def with_match_features(posts: DataFrame, text: str = "text") -> DataFrame:
-    """Add the per-post columns rule terms are tested against (computed once per post)."""
+    """Add the per-post columns rule terms are tested against (computed once per post).
+
+    Columns that ``posts`` lacks, such as flags that a feed does not carry, count as null.
+    """
+    posts = posts.withColumns({c: F.lit(None).cast(kind) for c, kind in _POST_FIELDS.items() if c not in posts.columns})
     return posts.withColumns(
         {
             _TOKENS: match_tokens(text),
@@ -176,6 +185,26 @@ def posts_without_rule(posts: DataFrame, rules: DataFrame, text: str = "text", k
     return judged.filter(~F.col("_matched")).select(*posts.columns)
 
 
+def rules_on(rules: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The rules whose terms are all of the given ``kinds``."""
+    return rules.filter(F.forall("clauses", lambda group: F.forall(group, lambda t: F.lower(t["kind"]).isin(*kinds))))
+
+
+def compare_matches(rules: DataFrame, ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Per rule, how many posts both sets of matches hold, only ``theirs`` and only ``ours``; also for rules without any.
+
+    Both have ``post_id`` and ``rule_id``, in any number of rows.
+    """
+    side = lambda df, is_ours: df.select("post_id", "rule_id", F.lit(is_ours).alias("ours"), F.lit(not is_ours).alias("theirs"))
+    pairs = side(ours, True).unionByName(side(theirs, False)).groupBy("rule_id", "post_id").agg(F.bool_or("ours").alias("ours"), F.bool_or("theirs").alias("theirs"))
+    counts = pairs.groupBy("rule_id").agg(
+        F.count_if(F.col("ours") & F.col("theirs")).alias("n_both"),
+        F.count_if(~F.col("ours")).alias("n_theirs_only"),
+        F.count_if(~F.col("theirs")).alias("n_ours_only"),
+    )
+    return rules.select("rule_id", "tag").join(counts, "rule_id", "left").fillna(0, ["n_both", "n_theirs_only", "n_ours_only"])
+
+
 def rule_overlap(matches: DataFrame) -> DataFrame:
     """For each pair of rules (``rule_a < rule_b``), the number of distinct posts both match.
 

@@ -85,13 +85,22 @@ def _in_context(tokens: str) -> Column:
     )
 
 
+def tokens_in_context(tokens: DataFrame, keys: Sequence[str], tokens_col: str = "_tokens") -> DataFrame:
+    """One row per token with its row's ``keys`` and the two tokens before it."""
+    return tokens.select(*keys, F.explode(_in_context(tokens_col)).alias("_c")).select(*keys, "_c.*")
+
+
+def with_modifiers(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Tokens in context with the intensity ``i`` of their modifier and the ``_negator`` before it, where there are any."""
+    modified = tokens.join(lexicon.modifiers, "_prev1", "left")
+    before = F.when(F.col("i").isNotNull(), F.col("_prev2")).otherwise(F.col("_prev1"))
+    return modified.withColumn("_neg_at", before).join(lexicon.negators, F.col("_neg_at") == F.col("_negator"), "left")
+
+
 def _with_hits(tokens: DataFrame, lexicon: DataFrame | Lexicon, how: str = "inner") -> DataFrame:
     """Join tokens in context to the lexicon: ``hit_polarity`` and ``hit_subjectivity`` of each hit."""
     lex = prepare_lexicon(lexicon)
-    hits = tokens.join(lex.terms, "_token", how).join(lex.modifiers, "_prev1", "left")
-    hits = hits.withColumn("_neg_at", F.when(F.col("i").isNotNull(), F.col("_prev2")).otherwise(F.col("_prev1"))).join(
-        lex.negators, F.col("_neg_at") == F.col("_negator"), "left"
-    )
+    hits = with_modifiers(tokens.join(lex.terms, "_token", how), lex)
 
     def scaled(score: str, least: int) -> Column:
         # greatest() and least() skip nulls, so a token that is no hit is left out here.
@@ -106,8 +115,7 @@ def token_hits(
     tokens: DataFrame, keys: Sequence[str], lexicon: DataFrame | Lexicon, tokens_col: str = "_tokens"
 ) -> DataFrame:
     """One row per lexicon hit: the row key, the token and its adjusted ``hit_polarity`` and ``hit_subjectivity``."""
-    exploded = tokens.select(*keys, F.explode(_in_context(tokens_col)).alias("_c")).select(*keys, "_c.*")
-    return _with_hits(exploded, lexicon).select(*keys, "_token", "hit_polarity", "hit_subjectivity")
+    return _with_hits(tokens_in_context(tokens, keys, tokens_col), lexicon).select(*keys, "_token", "hit_polarity", "hit_subjectivity")
 
 
 def with_hit_totals(

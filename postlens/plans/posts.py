@@ -132,6 +132,23 @@ def daily_rule_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rule_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of each rule's positive and negative share, to flag sudden swings."""
+    return reports.rule_sentiment_shift(load_scored_matches(spark, tables_dir)).select(
+        "rule_id", "day", "n_posts", "positive_share", "negative_share", "positive_change", "negative_change"
+    )
+
+
+def rule_sentiment_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that make posts about each search rule positive or negative."""
+    return reports.rule_sentiment_drivers(load_matches(spark, tables_dir), read_table(spark, tables_dir, "lexicon_entries"))
+
+
+def thread_reply_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each thread's replies compared with the post they answer."""
+    return reports.thread_reply_sentiment(load_scored_posts(spark, tables_dir))
+
+
 def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: posts, posts per label and mean polarity."""
     return reports.author_sentiment(load_scored_posts(spark, tables_dir)).select(

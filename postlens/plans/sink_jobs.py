@@ -6,16 +6,17 @@ Each job writes under a fresh folder below the cluster's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.functions import messages as M
-from postlens.operators.scoring import Lexicon, prepare_lexicon, score
+from postlens.operators.scoring import prepare_lexicon, score
 from postlens.plans.feed_jobs import ingest_to_table
 from postlens.plans.message_jobs import KEYED_TOPIC, RAW_SCORED_COLUMNS, RAW_TOPIC, record_topics, score_records
 from postlens.plans.posts import SCORED_COLUMNS, load_scored_posts
 from postlens.session import new_work_dir, read_table
-from postlens.sources.tables import latest_version, read_latest, write_version
+from postlens.sources.tables import BucketedTable, read_latest, write_version
 from postlens.sources.topic import Topics
 
 
@@ -110,43 +111,27 @@ def sentiment_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest(spark, root).select(*RAW_SCORED_COLUMNS)
 
 
-UPSERT_COLUMNS = [*SCORED_COLUMNS, "ingested_at"]
+UPSERT_SCHEMA = (
+    StructType()
+    .add("post_id", "long")
+    .add("text", "string")
+    .add("processed_text", "string")
+    .add("polarity", "double")
+    .add("subjectivity", "double")
+    .add("sentiment", "string")
+    .add("ingested_at", "timestamp_ntz")
+)
 
 
-def merge_scored(
-    spark: SparkSession, batch: DataFrame, lexicon: DataFrame | Lexicon, root: str, current: str | None = None
-) -> str:
-    """Merge a batch of delivered posts into the scored table at ``root``, keyed by post_id.
+def upsert_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered posts merged day by day (by ingest day) into a scored table keyed by post_id.
 
-    New posts are inserted; an existing post is replaced only by a delivery
-    with a greater ``ingested_at``, so re-applying a batch changes nothing.
-    The merged table is published as a new version, whose id is returned;
-    ``current`` names the version to merge into (default: the latest committed).
+    A post is scored only when it is new or its delivery is newer than the one in the table.
     """
-    w = Window.partitionBy("post_id").orderBy(F.col("ingested_at").desc(), *[F.col(c).desc_nulls_last() for c in batch.columns if c not in ("post_id", "ingested_at")])
-    latest_in_batch = batch.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-    incoming = score(latest_in_batch, lexicon).select(*UPSERT_COLUMNS).withColumn("_incoming", F.lit(1))
-    current = current or latest_version(spark, root)
-    if current is None:
-        merged = incoming.drop("_incoming")
-    else:
-        existing = (
-            spark.read.parquet(f"{root}/data/version={current}").select(*UPSERT_COLUMNS).withColumn("_incoming", F.lit(0))
-        )
-        both = existing.unionByName(incoming)
-        # The existing row wins ties, so only a strictly newer delivery replaces it.
-        pick = Window.partitionBy("post_id").orderBy(F.col("ingested_at").desc(), F.col("_incoming").asc())
-        merged = both.withColumn("_r", F.row_number().over(pick)).filter("_r = 1").drop("_r", "_incoming")
-    return write_version(merged, root)
-
-
-def upsert_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered posts merged day by day (by ingest day) into a scored table keyed by post_id."""
-    root = new_work_dir(spark, "scored_upserts")
+    table = BucketedTable(spark, new_work_dir(spark, "scored_upserts"), UPSERT_SCHEMA, "post_id", "ingested_at", buckets=16)
     feed_posts = read_table(spark, tables_dir, "feed_posts")
     lexicon = prepare_lexicon(read_table(spark, tables_dir, "lexicon_entries"))
     days = [r["d"] for r in feed_posts.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
-    version = None
     for day in days:
-        version = merge_scored(spark, feed_posts.filter(F.to_date("ingested_at") == F.lit(day)), lexicon, root, version)
-    return read_latest(spark, root).select(*UPSERT_COLUMNS)
+        table.merge(feed_posts.filter(F.to_date("ingested_at") == F.lit(day)), lambda newer: score(newer, lexicon))
+    return table.read()

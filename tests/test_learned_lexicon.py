@@ -1,0 +1,31 @@
+"""Learning a lexicon: it must beat the most frequent label on posts it has not seen."""
+
+from pyspark.sql import functions as F
+
+from postlens.ml.jobs import distinct_labelled, lexicon_sentiment_evaluate
+from postlens.ml.lexicon import LEXICON_COLUMNS, learn_lexicon
+from postlens.operators.scoring import score
+
+
+def test_learned_lexicon_beats_the_most_frequent_label(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    posts = distinct_labelled(spark, tables).cache()
+    base = spark.read.parquet(f"{tables}/lexicon_entries.parquet")
+    lexicon = learn_lexicon(posts.filter("split = 'train'"), base).cache()
+    assert lexicon.columns == LEXICON_COLUMNS and lexicon.dtypes == base.dtypes
+    assert lexicon.count() == lexicon.select("word").distinct().count()
+    function_words = [df.filter("kind <> 'term'").select(LEXICON_COLUMNS) for df in (lexicon, base)]
+    assert sorted(function_words[0].collect()) == sorted(function_words[1].collect())
+    terms = {r["word"]: r for r in lexicon.filter("kind = 'term'").collect()}
+    assert terms["good"]["polarity"] > 0 > terms["bad"]["polarity"]
+    assert all(-1 <= r["polarity"] <= 1 and 0 <= r["subjectivity"] <= 1 for r in terms.values())
+    test = score(posts.filter("split = 'test'"), lexicon)
+    right = test.agg(F.avg((F.col("label") == F.col("sentiment")).cast("double"))).first()[0]
+    most_frequent = test.groupBy("label").count().agg(F.max("count") / F.sum("count")).first()[0]
+    assert right > most_frequent + 0.2
+
+
+def test_evaluation_counts_every_labelled_post(spark, small):
+    found = lexicon_sentiment_evaluate(spark, small).collect()
+    assert sum(r["n_posts"] for r in found) == distinct_labelled(spark, small).count()
+    assert len({(r["label"], r["sentiment"]) for r in found}) == len(found)

@@ -3,9 +3,11 @@
 import glob
 import os
 
+from pyspark.sql.types import StructType
+
 from postlens.plans import sink_jobs
 from postlens.plans.posts import score_posts
-from postlens.sources.tables import read_latest, write_version
+from postlens.sources.tables import BucketedTable, read_latest, write_version
 from postlens.streaming.sinks import BatchSink
 
 
@@ -42,3 +44,40 @@ def test_compact_output_writes_n_files(spark, small, scratch):
     folder = f"{scratch}/compact"
     sink_jobs.append_parquet(scored, folder, files=1)
     assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1
+
+
+def test_a_merge_rewrites_only_the_buckets_it_changes(spark, scratch):
+    schema = StructType.fromDDL("id long, at long, text string")
+    table = BucketedTable(spark, f"{scratch}/merged", schema, "id", "at", buckets=8)
+    frame = lambda *rows: spark.createDataFrame(list(rows), schema)
+    assert table.read().count() == 0 and table.merge(frame()) == set()
+    first = [(i, 5, "old") for i in range(100)]
+    assert len(table.merge(frame(*first, (1, 4, "older")))) == 8
+    before = table.versions()
+    changed = table.merge(frame((7, 6, "new"), (7, 6, "also new"), (8, 5, "same time"), (9, 4, "late")))
+    assert len(changed) == 1 and {b for b, v in table.versions().items() if v != before[b]} == changed
+    assert table.merge(frame((7, 6, "new"))) == set() and table.merge(frame(*first)) == set()
+    assert sorted(tuple(r) for r in table.read().collect()) == [(i, 6, "new") if i == 7 else (i, 5, "old") for i in range(100)]
+
+
+def test_upserts_equal_scored_current_posts(spark, small):
+    merged = sink_jobs.upsert_scored_posts(spark, small).drop("ingested_at")
+    expected = score_posts(spark, small)
+    assert merged.exceptAll(expected).isEmpty() and expected.exceptAll(merged).isEmpty()
+
+
+def test_empty_tables(spark, small, tmp_path):
+    for name in ("feed_posts", "lexicon_entries", "feed_lines"):
+        spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (sink_jobs.parquet_sink, sink_jobs.upsert_scored_posts, sink_jobs.land_feed_to_topic):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_raw_lines_are_published_unchanged(spark, small):
+    lines = spark.read.parquet(f"{small}/feed_lines.parquet")
+    sent = [r["value"].encode() for r in lines.collect()]
+    published = sink_jobs.raw_topic_sink(spark, small).collect()
+    assert sorted(bytes(r["value"]) for r in published) == sorted(sent)
+    assert {(r["topic"], r["key"]) for r in published} == {("posts.raw", None)}
+    landed = sink_jobs.land_raw_feed_to_topic(spark, small)
+    assert sorted(bytes(r["value"]) for r in landed.collect()) == sorted(v for v in sent if v.strip())
