@@ -17,9 +17,8 @@ and returns the output read back.
 from __future__ import annotations
 
 import time
-from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import messages as M
@@ -30,7 +29,7 @@ from postlens.operators.scoring import Lexicon, prepare_lexicon, score
 from postlens.plans.message_jobs import KEYED_TOPIC, RAW_TOPIC, normalize_keyed, score_records
 from postlens.session import new_work_dir, read_table
 from postlens.sources.topic import RECORD_COLUMNS, Topics
-from postlens.streaming.operators import first_deliveries
+from postlens.streaming.operators import EVENT_TIME, event_time, first_deliveries
 from postlens.streaming.sinks import BatchSink, print_batch, run
 
 
@@ -256,107 +255,52 @@ def stream_dedupe_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out").select(*POST_COLUMNS)
 
 
-class WindowedRuleSentiment:
-    """Per-rule sentiment counts in event-time windows, each window appended once it is final.
+MATCH_SCHEMA = "post_id long, created_at timestamp_ntz, rule_id long, sentiment string"
+LATENESS, WINDOW = "3 days", "1 hour"
 
-    For every micro-batch of first deliveries: score and match the batch,
-    count it per (window, rule, sentiment) and commit the counts together with
-    the largest ``created_at`` seen so far.  The watermark is that time minus
-    ``lateness``; windows that end at or before it are final - their counts are
-    summed and appended once - and later posts for them are dropped as too
-    late.  :meth:`flush` finalises the remaining windows when the input has
-    ended.
+
+def stream_rule_matches(posts: DataFrame, lexicon: DataFrame | Lexicon, rules: DataFrame, folder: str, checkpoint: str) -> None:
+    """Score arriving posts and append a row for each rule that they match to ``folder``.
+
+    A batch that comes again after a failure appends its rows again; readers drop repeats.
     """
+    lex = prepare_lexicon(lexicon)
 
-    def __init__(self, root: str, lexicon: DataFrame | Lexicon, rules: DataFrame, lateness_days: int = 3, window: str = "1 hour"):
-        self.partials = BatchSink(f"{root}/partials")
-        self.finals = BatchSink(f"{root}/finals")
-        self.lexicon = prepare_lexicon(lexicon)
-        self.rules = rules
-        self.lateness = timedelta(days=lateness_days)
-        self.window = window
-        self.window_length = F.expr(f"INTERVAL {window}")
-
-    def _max_event_before(self, spark: SparkSession, batch_id: int) -> datetime | None:
-        commits = self.partials._commit_log(spark)
-        if commits is None:
-            return None
-        row = commits.filter(F.col("batch_id") < batch_id).agg(F.max("max_event").alias("m")).first()
-        return datetime.fromisoformat(row["m"]) if row and row["m"] else None
-
-    def _max_event_at(self, spark: SparkSession, batch_id: int) -> datetime | None:
-        commits = self.partials._commit_log(spark)
-        row = commits.filter(F.col("batch_id") == batch_id).agg(F.max("max_event").alias("m")).first()
-        return datetime.fromisoformat(row["m"]) if row and row["m"] else None
-
-    def _window_end(self) -> Column:
-        return F.col("window_start") + self.window_length
-
-    def _final_counts(self, spark: SparkSession, after: datetime | None, upto: datetime | None) -> DataFrame:
-        partial = self.partials.read(spark)
-        cond = F.lit(True)
-        if after is not None:
-            cond = cond & (self._window_end() > F.lit(after).cast("timestamp_ntz"))
-        if upto is not None:
-            cond = cond & (self._window_end() <= F.lit(upto).cast("timestamp_ntz"))
-        return partial.filter(cond).groupBy("window_start", "rule_id", "sentiment").agg(
-            F.sum("n_posts").cast("bigint").alias("n_posts")
-        )
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        matched = rule_ops.tag_matching_rules(score(batch, lex), rules)
+        matched.select("post_id", "created_at", "rule_id", "sentiment").write.mode("append").parquet(folder)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            # Also a repeated batch must be read as a whole, or the stream's state is not saved.
-            batch.count()
-            self._process(spark, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        prev_max = self._max_event_before(spark, batch_id)
-        prev_wm = prev_max - self.lateness if prev_max else None
-        if not self.partials.committed(spark, batch_id):
-            scored = score(batch, self.lexicon)
-            matched = rule_ops.tag_matching_rules(scored, self.rules)
-            counts = matched.groupBy(
-                F.window("created_at", self.window)["start"].alias("window_start"), "rule_id", "sentiment"
-            ).agg(F.count("*").alias("n_posts"))
-            if prev_wm is not None:
-                counts = counts.filter(self._window_end() > F.lit(prev_wm).cast("timestamp_ntz"))
-            row = batch.agg(F.max("created_at").alias("m")).first()
-            batch_max = row["m"] if row else None
-            new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-            self.partials.write(counts, batch_id, max_event=new_max.isoformat() if new_max else None)
-        cur_max = self._max_event_at(spark, batch_id)
-        wm = cur_max - self.lateness if cur_max else None
-        if wm is not None and (prev_wm is None or wm > prev_wm):
-            self.finals.write(self._final_counts(spark, prev_wm, wm), batch_id)
-
-    def flush(self, spark: SparkSession) -> None:
-        """End of input: append every window that is not final yet."""
-        commits = self.partials._commit_log(spark)
-        if commits is None:
-            return
-        row = commits.agg(F.max("batch_id").alias("b"), F.max("max_event").alias("m")).first()
-        wm = datetime.fromisoformat(row["m"]) - self.lateness if row["m"] else None
-        self.finals.write(self._final_counts(spark, wm, None), -(int(row["b"]) + 1))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.finals.read(spark).select("window_start", "rule_id", "sentiment", "n_posts")
+    run(posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), query_name="rule_matches")
+
+
+def windowed_counts(matches: DataFrame) -> DataFrame:
+    """Posts per window of ``created_at``, rule and sentiment; ``matches`` may be a stream."""
+    start = F.window(EVENT_TIME, WINDOW)
+    counts = matches.groupBy(start.alias("window"), "rule_id", "sentiment").agg(F.count("*").alias("n_posts"))
+    return counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "rule_id", "sentiment", "n_posts")
 
 
 def windowed_rule_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly per-rule sentiment counts over first deliveries, three days of lateness allowed."""
+    """Hourly per-rule sentiment counts over first deliveries, three days of lateness allowed.
+
+    One stream scores and matches posts, a second one counts the matches.  Spark
+    appends a window once the watermark has passed its end; when the input has
+    ended, the windows after the last appended one are counted as a batch.
+    """
     work = new_work_dir(spark, "windowed_rule_sentiment")
-    job = WindowedRuleSentiment(
-        f"{work}/counts",
-        read_table(spark, tables_dir, "lexicon_entries"),
-        read_table(spark, tables_dir, "search_rules"),
-    )
+    lexicon, rules = (read_table(spark, tables_dir, name) for name in ("lexicon_entries", "search_rules"))
+    timed = lambda matches: matches.withColumn(EVENT_TIME, event_time("created_at"))
     for _ in range(2):
-        firsts = first_deliveries(table_stream(spark, tables_dir, "feed_posts"), horizon="3 days")
-        writer = firsts.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{work}/checkpoint")
+        firsts = first_deliveries(table_stream(spark, tables_dir, "feed_posts"), horizon=LATENESS)
+        stream_rule_matches(firsts, lexicon, rules, f"{work}/matches", f"{work}/matches-checkpoint")
+        arriving = timed(spark.readStream.schema(MATCH_SCHEMA).parquet(f"{work}/matches")).withWatermark(EVENT_TIME, LATENESS)
+        counts = windowed_counts(arriving.dropDuplicatesWithinWatermark(["post_id", "rule_id"]))
+        writer = counts.writeStream.format("parquet").option("path", f"{work}/final").option("checkpointLocation", f"{work}/checkpoint")
         run(writer, query_name="windowed_rule_sentiment")
-    job.flush(spark)
-    return job.read(spark)
+    final = spark.read.schema(counts.schema).parquet(f"{work}/final")
+    last = final.agg(F.max("window_start")).first()[0]
+    matches = timed(spark.read.schema(MATCH_SCHEMA).parquet(f"{work}/matches").distinct())
+    remaining = windowed_counts(matches)
+    remaining = remaining if last is None else remaining.filter(F.col("window_start") > F.lit(last))
+    remaining.write.parquet(f"{work}/remaining")
+    return final.unionByName(spark.read.schema(counts.schema).parquet(f"{work}/remaining"))

@@ -1,4 +1,4 @@
-"""Stateful stream operators: first deliveries and finalised windowed counts."""
+"""Stateful stream operators: first deliveries."""
 
 from __future__ import annotations
 

@@ -45,7 +45,7 @@ class BatchSink:
         log = self._commit_log(spark)
         return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def write(self, batch: DataFrame, batch_id: int, **commit_fields) -> bool:
+    def write(self, batch: DataFrame, batch_id: int) -> bool:
         """Write one micro-batch unless it is already committed; returns whether it wrote.
 
         A committed batch is still computed: the stream's own state is saved
@@ -61,10 +61,8 @@ class BatchSink:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self._data}/batch_id={batch_id}/attempt={attempt}")
-        names = ["batch_id", "attempt", *commit_fields]
-        values = [int(batch_id), attempt, *[None if v is None else str(v) for v in commit_fields.values()]]
-        schema = ", ".join(["batch_id bigint", "attempt string", *[f"{n} string" for n in commit_fields]])
-        spark.createDataFrame([tuple(values)], schema).select(*names).write.mode("append").parquet(self._commits)
+        commit = spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
+        commit.write.mode("append").parquet(self._commits)
         return True
 
     def commits(self, spark: SparkSession) -> DataFrame:

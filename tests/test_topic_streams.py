@@ -5,10 +5,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postlens.functions.messages import json_text, raw_message_text
-from postlens.plans.message_jobs import KEYED_TOPIC, RAW_TOPIC, score_records
+from postlens.plans.message_jobs import KEYED_TOPIC, RAW_TOPIC, latest_message_per_key, score_raw_messages, score_records
+from postlens.plans.sink_jobs import sentiment_backfill
 from postlens.sources.feed import parse_feed_lines
 from postlens.sources.topic import RECORD_SCHEMA, Topics
-from postlens.streaming.jobs import stream_scored_raw
+from postlens.streaming.jobs import normalize_keyed_messages, stream_scored_raw, topic_console_preview
 from postlens.streaming.sinks import BatchSink, run
 
 
@@ -100,3 +101,34 @@ def test_only_full_instants_are_times(spark):
     lines = spark.createDataFrame([('{"data":{"id":"1","text":"a","created_at":"%s"}}' % t,) for t in times], "value string")
     got = parse_feed_lines(lines).select(F.col("created_at").cast("string")).collect()
     assert [r[0] for r in got] == list(times.values())
+
+
+def test_keyed_messages_are_normalised(spark, small, tmp_path):
+    messages = {
+        (0, 1): (b"7", '"7 | Tweet: Caf\\u00e9 @ann #x  IS https://t.example/a open &amp now"', "café is open and now"),
+        (0, 2): (b"8", '"8 | Tweet: a | Tweet: b"', "a"), (1, 1): (None, '"9 | Tweet: "', ""),
+        (1, 2): (b"1", '"no delimiter"', None), (1, 3): (b"2", "not json", None), (2, 1): (b"3", None, None),
+    }
+    rows = [(key, value and value.encode(), KEYED_TOPIC, p, offset, None, 0) for (p, offset), (key, value, _) in messages.items()]
+    spark.createDataFrame(rows * 2, RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "topic_records.parquet"))
+    got = normalize_keyed_messages(spark, str(tmp_path)).collect()
+    expected = {(*place, key and key.decode(), text) for place, (key, _, text) in messages.items() if text is not None}
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_latest_message_of_each_key(spark, tmp_path):
+    rows = [
+        (b"a", b"1", KEYED_TOPIC, 0, 1, None, 0), (b"a", b"2", KEYED_TOPIC, 0, 5, None, 0), (b"a", b"3", KEYED_TOPIC, 1, 2, None, 0),
+        (b"b", b"1", KEYED_TOPIC, 0, 2, None, 0), (b"b", None, KEYED_TOPIC, 0, 3, None, 0), (None, b"x", KEYED_TOPIC, 0, 9, None, 0),
+        (b"a", b"raw", RAW_TOPIC, 0, 99, None, 0),
+    ]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(str(tmp_path / "topic_records.parquet"))
+    assert sorted(tuple(r) for r in latest_message_per_key(spark, str(tmp_path)).collect()) == [(0, b"a", 5, b"2"), (1, b"a", 2, b"3")]
+
+
+def test_preview_and_backfill_cover_their_topics(spark, small, capsys):
+    records = spark.read.parquet(f"{small}/topic_records.parquet").distinct()
+    keyed = records.where(F.col("topic") == KEYED_TOPIC).select("partition", "offset", F.col("value").cast("string").alias("value_text"))
+    assert same_rows(topic_console_preview(spark, small), keyed)
+    assert sum(line.startswith("{") for line in capsys.readouterr().out.splitlines()) == keyed.count()
+    assert same_rows(sentiment_backfill(spark, small), score_raw_messages(spark, small))
