@@ -1,6 +1,6 @@
 """URL filtering by pattern rules, each indexed by its rarest literal token.
 
-A rule is a regular expression over ``host path`` and the literal tokens that any
+A rule is a regular expression over host, ``/`` and path, and the literal tokens that any
 URL it fits must hold.  The rule is filed under the token that the given URLs
 hold least often.  A URL's own tokens then fetch the few rules that may fit, and
 only those are run; where several fit, the longest rule wins (then the first in
@@ -26,7 +26,7 @@ _TOKEN = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
 @dataclass(frozen=True)
 class Rule:
-    """``verdict`` for URLs whose ``host path`` the ``pattern`` fits from its start."""
+    """``verdict`` for URLs whose host, ``/`` and path the ``pattern`` fits from its start."""
 
     name: str | None
     verdict: str
@@ -38,7 +38,8 @@ class Rule:
 def site_rule(name: str, verdict: str) -> Rule:
     """A rule like ``example.com/de/``: the host, its subdomains, and paths that start so."""
     host, slash, path = name.partition("/")
-    pattern = rf"(?:[^ ]*\.)?{re.escape(host)} {re.escape(slash + path)}"
+    # No host holds a slash, so the one after it marks its end.
+    pattern = rf"(?:[^/]*\.)?{re.escape(host)}/{re.escape(slash + path)}"
     # The last token of a path may go on in the URL (/de fits /ден and /den), so only closed ones count.
     closed = re.match(r"(.*[\x00-\x2f\x3a-\x60\x7b-\x7f])?", path, re.DOTALL)[0]
     return Rule(name, verdict, pattern, (*_TOKEN.findall(host.lower()), *_TOKEN.findall(closed.lower())), len(name))
@@ -83,7 +84,7 @@ def judge(host: Column, path: Column, index: dict[str, list[Rule]], default: str
     def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         names, verdicts = [], []
         for h, p in zip(hosts.to_pylist(), paths.to_pylist(), strict=True):
-            address = f"{h} {p}"
+            address = f"{h}/{p}"
             candidates = [rule for token in (_tokens(address) & index.keys()) | {""} for rule in index.get(token, ())]
             fitting = [rule for rule in candidates if re.match(rule.pattern, address)]
             best = min(fitting, key=lambda r: (-r.length, r.name or "", r.pattern), default=None)
@@ -94,16 +95,32 @@ def judge(host: Column, path: Column, index: dict[str, list[Rule]], default: str
     return F.arrow_udf(decide, "struct<rule:string,verdict:string>")(host, path)
 
 
+# The index goes to every task, so its size is bounded.
+MAX_RULES = 200_000
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
+    """``pages`` with ``host``, ``path``, the winning ``rule`` and the ``verdict`` of each URL; these replace columns of the same names."""
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"an index holds at most {MAX_RULES} rules; judge by parts of the list")
+    host, path = host_and_path(F.col(url))
+    index = build_index(rules, token_counts(pages, host, path, rules))
+    judged = pages.withColumns({"host": host, "path": path}).withColumn("_judged", judge(F.col("host"), F.col("path"), index))
+    return judged.withColumns({"rule": F.col("_judged.rule"), "verdict": F.col("_judged.verdict")}).drop("_judged")
+
+
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Words that mark adult, gambling and pill-selling sites.
-BLOCKED_WORDS = ("casino", "escort", "poker", "porn", "viagra", "xxx")
+# Words that mark adult, gambling, pill-selling, loan and pirate sites.
+BLOCKED_WORDS = """
+adult bdsm camgirl camgirls erotic escort escorts fetish hentai milf nude nudes porn porno pornhub sexcam webcamsex xxx
+baccarat betting bingo blackjack casino casinos jackpot poker roulette slots sportsbook
+cialis levitra tramadol viagra xanax
+payday
+crack cracked keygen torrent torrents warez
+""".split()
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, winning rule and verdict of every page's URL."""
-    pages = read_table(spark, tables_dir, "pages")
     rules = [site_rule(*r) for r in SITE_RULES.items()] + [word_rule(w, "block") for w in BLOCKED_WORDS]
-    host, path = host_and_path(F.col("url"))
-    index = build_index(rules, token_counts(pages, host, path, rules))
-    judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("judged", judge(F.col("host"), F.col("path"), index))
-    return judged.select("page_id", "host", "path", "judged.rule", "judged.verdict")
+    return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
