@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.messages import raw_message_text
 from postlens.ml import classifier
 from postlens.ml.lexicon import learn_lexicon
+from postlens.ml.themes import find_themes
 from postlens.operators.scoring import score
+from postlens.plans.message_jobs import RAW_TOPIC
 from postlens.plans.posts import load_current_posts, load_scored_posts
 from postlens.session import new_work_dir, read_table
+from postlens.streaming.jobs import record_stream_topics
+from postlens.streaming.sinks import run
 
 
 def train_and_save(spark: SparkSession, tables_dir: str) -> str:
@@ -77,3 +82,34 @@ def lexicon_sentiment_evaluate(spark: SparkSession, tables_dir: str) -> DataFram
     """Hand-given labels cross-tabulated against the lexicon's."""
     scored = score(distinct_labelled(spark, tables_dir), read_table(spark, tables_dir, "lexicon_entries"))
     return scored.groupBy("label", "sentiment").agg(F.count("*").alias("n_posts"))
+
+
+def audit_hand_labels(spark: SparkSession, tables_dir: str, folds: int = 4) -> DataFrame:
+    """Labelled posts whose label a classifier trained on the other folds contradicts."""
+    folder = new_work_dir(spark, "judged_labels")
+    fold = F.pmod(F.xxhash64("post_id"), F.lit(folds))
+    posts = distinct_labelled(spark, tables_dir).withColumn("fold", fold)
+    for k in range(folds):
+        model = classifier.build_pipeline().fit(posts.filter(F.col("fold") != k))
+        judged = classifier.predict(model, posts.filter(F.col("fold") == k), keep=["post_id", "text", "label", "split"])
+        judged.write.mode("append").parquet(folder)
+    return spark.read.parquet(folder).filter(F.col("prediction") != F.col("label"))
+
+
+def stream_ml_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw messages labelled by a saved classifier as they arrive; run over what is there and restarted once."""
+    work = new_work_dir(spark, "stream_ml_sentiment")
+    path = train_and_save(spark, tables_dir)
+    for _ in range(2):
+        records = record_stream_topics(tables_dir).read_stream(spark, RAW_TOPIC)
+        texts = records.select("partition", "offset", raw_message_text("value").alias("text")).filter(F.col("text").isNotNull())
+        labelled = classifier.predict(classifier.load(path), texts, keep=["partition", "offset", "text"])
+        writer = labelled.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
+        run(writer, query_name="stream_ml_sentiment")
+    return spark.read.schema(labelled.schema).parquet(f"{work}/out")
+
+
+def discover_post_themes(spark: SparkSession, tables_dir: str, themes: int = 12, words: int = 10) -> DataFrame:
+    """Themes of the current posts, each with its most typical words, and how many posts it leads."""
+    posts = load_current_posts(spark, tables_dir).filter(F.col("text").isNotNull()).select("post_id", "text")
+    return find_themes(posts, new_work_dir(spark, "post_themes"), themes, words)

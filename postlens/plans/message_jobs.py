@@ -14,7 +14,7 @@ from postlens.functions import messages as M
 from postlens.functions.text import normalize_text
 from postlens.operators.scoring import score
 from postlens.session import read_table, table_path
-from postlens.sources.topic import Topics, distinct_records
+from postlens.sources.topic import Topics, delivery_gaps, distinct_records
 from postlens.sources.topic import latest_message_per_key as compact_keys
 
 KEYED_TOPIC = "posts.keyed"
@@ -79,6 +79,11 @@ def latest_message_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact_keys(records).select("partition", "key", "offset", "value")
 
 
+def audit_topic_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each topic partition arrived whole: missing offsets, resent messages and empty values."""
+    return delivery_gaps(read_table(spark, tables_dir, "topic_records"))
+
+
 def score_records(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Raw records scored: text from ``data.text`` or top-level ``text``, then cleaned, scored and labelled."""
     with_text = records.select("partition", "offset", M.raw_message_text("value").alias("text"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.sentiment import sentiment_label as label_column
-from postlens.operators import reports, rules
+from postlens.operators import reports, rules, wordings
 from postlens.operators.dedupe import POST_COLUMNS, current_posts
 from postlens.operators.scoring import lexicon_coverage as coverage
 from postlens.operators.scoring import score
@@ -186,3 +186,15 @@ def approx_polarity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def trending_hashtags_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's hashtags carried by at least 1% of that day's current posts."""
     return reports.trending_hashtags(load_current_posts(spark, tables_dir), min_share=0.01)
+
+
+def copied_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wordings that several accounts posted, so that copied opinions don't pass for independent ones."""
+    return wordings.copied_posts(load_current_posts(spark, tables_dir))
+
+
+def suggest_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words most typical of each rule's posts, as suggestions for the rule."""
+    folder = new_work_dir(spark, "token_counts")
+    wordings.token_counts(load_matches(spark, tables_dir), load_current_posts(spark, tables_dir)).write.parquet(folder)
+    return wordings.typical_tokens(spark.read.parquet(folder), read_table(spark, tables_dir, "search_rules"))

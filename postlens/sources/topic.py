@@ -206,3 +206,23 @@ def latest_message_per_key(records: DataFrame) -> DataFrame:
     return latest.select("partition", "key", "_latest.offset", "_latest.value").filter(
         F.col("value").isNotNull()
     )
+
+
+def delivery_gaps(records: DataFrame) -> DataFrame:
+    """Per topic and partition: records, offset range, missing offsets, resent messages and empty values.
+
+    A message is resent when an earlier record of its partition has the same key and value.
+    """
+    counts = distinct_records(records).groupBy("topic", "partition", "key", "value").agg(
+        F.count("*").alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last")
+    )
+    resent = F.when(F.col("key").isNotNull() & F.col("value").isNotNull(), F.col("n") - 1).otherwise(0)
+    partitions = counts.groupBy("topic", "partition").agg(
+        F.sum("n").alias("n_records"),
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        F.sum(resent).alias("n_resent"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_empty"),
+    )
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("n_records")
+    return partitions.select("topic", "partition", "n_records", "first_offset", "last_offset", missing.alias("n_missing"), "n_resent", "n_empty")

@@ -8,7 +8,7 @@ from postlens.functions.messages import json_text, raw_message_text
 from postlens.plans.message_jobs import KEYED_TOPIC, RAW_TOPIC, latest_message_per_key, score_raw_messages, score_records
 from postlens.plans.sink_jobs import sentiment_backfill
 from postlens.sources.feed import parse_feed_lines
-from postlens.sources.topic import RECORD_SCHEMA, Topics
+from postlens.sources.topic import RECORD_SCHEMA, Topics, delivery_gaps
 from postlens.streaming.jobs import normalize_keyed_messages, stream_scored_raw, topic_console_preview
 from postlens.streaming.sinks import BatchSink, run
 
@@ -132,3 +132,12 @@ def test_preview_and_backfill_cover_their_topics(spark, small, capsys):
     assert same_rows(topic_console_preview(spark, small), keyed)
     assert sum(line.startswith("{") for line in capsys.readouterr().out.splitlines()) == keyed.count()
     assert same_rows(sentiment_backfill(spark, small), score_raw_messages(spark, small))
+
+
+def test_delivery_gaps(spark):
+    rows = [
+        (b"a", b"1", "t", 0, 5, None, 0), (b"a", b"1", "t", 0, 7, None, 0), (b"a", b"1", "t", 0, 7, None, 0), (b"a", None, "t", 0, 8, None, 0),
+        (b"a", None, "t", 0, 9, None, 0), (None, b"1", "t", 0, 11, None, 0), (None, b"1", "t", 0, 12, None, 0), (b"a", b"1", "t", 1, 3, None, 0),
+    ]
+    got = delivery_gaps(spark.createDataFrame(rows, RECORD_SCHEMA))
+    assert sorted(tuple(r) for r in got.collect()) == [("t", 0, 6, 5, 12, 2, 1, 2), ("t", 1, 1, 3, 3, 0, 0, 0)]
