@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.functions.sentiment import sentiment_label as label_column
 from postlens.operators import reports, rules, wordings
 from postlens.operators.dedupe import POST_COLUMNS, current_posts
+from postlens.operators.influence import rank_accounts
 from postlens.operators.scoring import lexicon_coverage as coverage
 from postlens.operators.scoring import score
 from postlens.session import new_work_dir, read_table
@@ -198,3 +199,8 @@ def suggest_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "token_counts")
     wordings.token_counts(load_matches(spark, tables_dir), load_current_posts(spark, tables_dir)).write.parquet(folder)
     return wordings.typical_tokens(spark.read.parquet(folder), read_table(spark, tables_dir, "search_rules"))
+
+
+def rank_mentioned_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts by how much the conversation turns to them."""
+    return rank_accounts(load_current_posts(spark, tables_dir), new_work_dir(spark, "account_ranks"))
