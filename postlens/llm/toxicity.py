@@ -118,8 +118,8 @@ class ToxicityModel:
 def fit(texts: DataFrame, max_features: int = 10_000, min_texts: int = 5, steps: int = 300, penalty: float = 1e-3) -> ToxicityModel:
     """Learn from ``(text, label)`` rows, 1 for toxic; the caller bounds their number.
 
-    The driver gets counts of hashed n-grams and, for each text, those of the
-    ``max_features`` strongest it holds; no text.  Without rows of both labels
+    The driver gets counts of the ``max_features`` strongest hashed n-grams and their
+    weights; the weights are learnt in one task, from the n-grams of each text.  Without rows of both labels
     the model gives every text the share of toxic rows (0.5 for no rows).
     """
     texts = texts.select("text", "label").persist()
@@ -142,15 +142,29 @@ def fit(texts: DataFrame, max_features: int = 10_000, min_texts: int = 5, steps:
         chosen = np.sort(counts["feature"].to_numpy()).astype(np.int32)
         counts = counts.set_index("feature").loc[chosen]
         ratio = (np.log((counts["toxic"] + 0.5) / (toxic + 1)) - np.log((counts["clean"] + 0.5) / (clean + 1))).to_numpy(np.float32)
-        rows = texts.select("label", _features(chosen)("text").alias("features")).toArrow()
+        learnt = (
+            texts.select("label", _features(chosen)("text").alias("features")).repartition(1)
+            .mapInArrow(_learn(chosen, ratio, steps, penalty), "weights binary, bias double").first()
+        )
     finally:
         texts.unpersist()
-    label = rows["label"].to_numpy()
-    lists = rows["features"].combine_chunks()
-    slot = np.searchsorted(chosen, lists.flatten().to_numpy()).astype(np.int32)
-    row = np.repeat(np.arange(len(label), dtype=np.int32), pc.list_value_length(lists).to_numpy())
-    weights, bias = _logistic(row, slot, ratio, label, steps, penalty)
-    return ToxicityModel(chosen, (weights * ratio).astype(np.float32), bias)
+    return ToxicityModel(chosen, np.frombuffer(learnt["weights"], np.float32), learnt["bias"])
+
+
+def _learn(chosen: np.ndarray, ratio: np.ndarray, steps: int, penalty: float):
+    """One row: the weight of each chosen feature, multiplied with its log-count ratio, and the bias."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        label = rows["label"].to_numpy()
+        lists = rows["features"].combine_chunks()
+        slot = np.searchsorted(chosen, lists.flatten().to_numpy()).astype(np.int32)
+        row = np.repeat(np.arange(len(label), dtype=np.int32), pc.list_value_length(lists).to_numpy())
+        weights, bias = _logistic(row, slot, ratio, label, steps, penalty)
+        weights = (weights * ratio).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([bias])], ["weights", "bias"])
+
+    return learn
 
 
 def _logistic(row, slot, ratio, label, steps, penalty) -> tuple[np.ndarray, float]:
