@@ -16,6 +16,6 @@ def test_scoring_runs_in_the_jvm_with_broadcast_lexicon(spark, small):
 def test_one_shuffle_key_for_current_posts_scoring_and_matching(spark, small):
     plan = plan_text(load_scored_matches(spark, small))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert exchanges and all("post_id" in line for line in exchanges)
-    assert "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
+    assert len(exchanges) == 1 and "post_id" in exchanges[0]
+    assert "NestedLoop" not in plan and "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
