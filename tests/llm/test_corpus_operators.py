@@ -69,6 +69,23 @@ def test_suffix_array_equals_sorting():
             assert suffix_array(text).tolist() == sorted(range(n), key=lambda i: data[i:])
 
 
+def test_suffix_array_sorts_only_as_deep_as_asked(monkeypatch):
+    rng = np.random.default_rng(4)
+    # A long stretch that comes twice: telling its suffixes apart takes far more than ten bytes.
+    data = bytes(rng.integers(97, 100, 3000, np.uint8)) * 2
+    sorts = []
+    argsort = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, **how: sorts.append(len(a)) or argsort(a, **how))
+    order = suffix_array(np.frombuffer(data, np.uint8)).tolist()
+    whole = sum(sorts)
+    sorts.clear()
+    shallow = suffix_array(np.frombuffer(data, np.uint8), 10).tolist()
+    assert order == sorted(range(len(data)), key=lambda i: data[i:])
+    assert sorted(shallow) == sorted(order)
+    assert [data[i : i + 10] for i in shallow] == [data[i : i + 10] for i in order]
+    assert sum(sorts) < whole
+
+
 def test_spilled_queues_keep_their_order():
     queues = SpillingQueues(limit=100)
     for at in range(0, 100, 10):
