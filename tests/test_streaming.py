@@ -48,6 +48,25 @@ def test_first_deliveries_stream_equals_batch(spark, small, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_first_deliveries_of_many_posts_in_few_groups(spark, scratch):
+    from pyspark.sql import functions as F
+
+    # Three batches of the same posts; within each, the second copy was delivered first.  Every other thread id is null.
+    posts = spark.range(2000).select(
+        F.col("id").alias("post_id"), F.explode(F.array(F.lit(2), F.lit(1))).alias("copy"),
+        F.when(F.col("id") % 2 == 0, F.lit(1599999999999999777) + F.col("id")).alias("conversation_id"),
+    )
+    for batch in range(3):
+        at = F.timestamp_seconds(F.lit(1700000000 + 60 * batch) + F.col("copy")).cast("timestamp_ntz")
+        posts.withColumn("ingested_at", at).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    schema = spark.read.parquet(f"{scratch}/in").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    writer = stream_first_deliveries(stream, groups=5).writeStream.format("parquet").option("path", f"{scratch}/out")
+    run(writer.option("checkpointLocation", f"{scratch}/ckpt"))
+    got = spark.read.parquet(f"{scratch}/out").select("post_id", "copy", "conversation_id").collect()
+    assert sorted(map(tuple, got)) == [(i, 1, None if i % 2 else 1599999999999999777 + i) for i in range(2000)]
+
+
 def test_windowed_counts_equal_batch_counts(spark, small):
     from pyspark.sql import functions as F
 
