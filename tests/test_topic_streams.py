@@ -141,3 +141,16 @@ def test_delivery_gaps(spark):
     ]
     got = delivery_gaps(spark.createDataFrame(rows, RECORD_SCHEMA))
     assert sorted(tuple(r) for r in got.collect()) == [("t", 0, 6, 5, 12, 2, 1, 2), ("t", 1, 1, 3, 3, 0, 0, 0)]
+
+
+def test_printed_lines_are_whole_and_travel_compressed(spark, capsys):
+    from postlens.streaming.sinks import _pack_lines, print_batch
+
+    rows = spark.range(0, 3000, 1, 3).selectExpr("id", "concat('first line\\nline of post ', id) as text", "if(id < 0, 1, null) as nothing")
+    print_batch(rows)
+    lines = capsys.readouterr().out.splitlines()
+    assert lines == [f'{{"id":{i},"text":"first line\\nline of post {i}","nothing":null}}' for i in range(3000)]
+    print_batch(rows.filter("id < 0"))
+    assert capsys.readouterr().out == ""
+    sent = rows.selectExpr("to_json(struct(*)) as line").mapInArrow(_pack_lines, "size long, lines binary").collect()
+    assert sum(len(r["lines"]) for r in sent) < sum(r["size"] for r in sent) / 5
