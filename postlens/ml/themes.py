@@ -13,6 +13,10 @@ from postlens.functions.text import clean_text, score_tokens
 # The model's size is bounded by its words, and words of many posts say nothing about a theme.
 MAX_WORDS = 20_000
 COMMON = 0.1
+# Each round of learning takes a twentieth of the posts, but of few posts no fewer than this.
+ROUND_POSTS = 10_000
+# Spark's default of 1024 is meant for far more rounds: after 20, themes are still half chance.
+LEARNING_OFFSET = 10.0
 
 
 def find_themes(posts: DataFrame, folder: str, themes: int, words: int, common: float = COMMON, seed: int = 5) -> DataFrame:
@@ -25,7 +29,10 @@ def find_themes(posts: DataFrame, folder: str, themes: int, words: int, common:
     tokens = posts.sparkSession.read.parquet(folder)
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, minDF=2, maxDF=common).fit(tokens)
     counted = counter.transform(tokens)
-    model = LDA(k=themes, maxIter=20, seed=seed, featuresCol="features", topicDistributionCol="shares").fit(counted)
+    share = min(1.0, max(0.05, ROUND_POSTS / max(tokens.count(), 1)))
+    learner = LDA(k=themes, maxIter=20, seed=seed, subsamplingRate=share, learningOffset=LEARNING_OFFSET)
+    learner = learner.setFeaturesCol("features").setTopicDistributionCol("shares")
+    model = learner.fit(counted)
     vocabulary = F.lit(counter.vocabulary)
     typical = model.describeTopics(words).select(
         F.col("topic").alias("theme"), F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "term")
