@@ -77,11 +77,14 @@ def rule_sentiment_drivers(matches: DataFrame, lexicon: DataFrame | Lexicon) ->
 
     ``matches`` has a row for each post and rule it matches, with the post's ``text``.
     """
-    keys = ["rule_id", "post_id"]
-    hits = token_hits(matches.select(*keys, score_tokens(clean_text("text")).alias("_tokens")), keys, lexicon)
-    # First by post, so that a post counts once and a word of many posts is combined before the shuffle by word.
-    by_post = hits.groupBy(*keys, "_token").agg(F.count("*").alias("n_hits"), F.sum("hit_polarity").alias("polarity_sum"))
-    return by_post.groupBy("rule_id", F.col("_token").alias("word")).agg(
+    # A post of several rules is cleaned and searched for words once.
+    posts = matches.groupBy("post_id").agg(F.any_value("text").alias("text"), F.collect_list("rule_id").alias("rules"))
+    hits = token_hits(posts.select("post_id", "rules", score_tokens(clean_text("text")).alias("_tokens")), ["post_id", "rules"], lexicon)
+    by_post = hits.groupBy("post_id", "_token").agg(
+        F.any_value("rules").alias("rules"), F.count("*").alias("n_hits"), F.sum("hit_polarity").alias("polarity_sum")
+    )
+    by_rule = by_post.select(F.explode("rules").alias("rule_id"), F.col("_token").alias("word"), "n_hits", "polarity_sum")
+    return by_rule.groupBy("rule_id", "word").agg(
         F.count("*").alias("n_posts"), F.sum("n_hits").alias("n_hits"), F.sum("polarity_sum").cast("double").alias("polarity_sum")
     )
 

@@ -80,3 +80,15 @@ def test_reports_run_on_tables(spark, small, job):
 
     found = getattr(posts, job)(spark, small)
     assert found.count() > 0
+
+
+def test_a_post_of_several_rules_is_searched_for_words_once(spark):
+    from postlens.operators.reports import rule_sentiment_drivers
+
+    matches = spark.createDataFrame([(1, 1, "good tea, good"), (1, 2, "good tea, good"), (2, 2, "bad tea")], "post_id long, rule_id long, text string")
+    words = [("good", "term", 0.5, 0.5, 1.0), ("bad", "term", -0.5, 0.5, 1.0)]
+    found = rule_sentiment_drivers(matches, spark.createDataFrame(words, "word string, kind string, polarity double, subjectivity double, intensity double"))
+    assert sorted(map(tuple, found.collect())) == [(1, "good", 1, 2, 1.0), (2, "bad", 1, 1, -0.5), (2, "good", 1, 2, 1.0)]
+    # Rules are told apart only after the words are found.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(rules") < plan.index("regexp_extract_all")
