@@ -51,7 +51,8 @@ def _first_delivery(key: str, version: str, horizon_ms: int):
                 firsts = _earliest(new if firsts is None else pd.concat([firsts, new], ignore_index=True), key, version)
         if firsts is not None and len(firsts):
             times = firsts[EVENT_TIME].astype("datetime64[ms]").astype("int64") + horizon_ms
-            kept += zip(firsts[key].tolist(), times.tolist(), strict=True)
+            # A post that comes so late needs no memory: its copies are older than the watermark of the next batch.
+            kept += [(k, t) for k, t in zip(firsts[key].tolist(), times.tolist(), strict=True) if t > now]
         if kept:
             state.update(tuple(map(list, zip(*kept, strict=True))))
             state.setTimeoutTimestamp(max(t for _, t in kept))

@@ -18,6 +18,8 @@ def split_table(src: str, folder: str, parts: int = 4) -> None:
     step = (table.num_rows + parts - 1) // parts
     for i in range(parts):
         pq.write_table(table.slice(i * step, step), f"{folder}/part-{i}.parquet")
+        # A stream takes files by their time, which may be equal for files written in quick succession.
+        os.utime(f"{folder}/part-{i}.parquet", (1700000000 + i, 1700000000 + i))
 
 
 def test_clean_stream_equals_batch_after_restart(spark, small, scratch):
@@ -67,6 +69,19 @@ def test_first_deliveries_of_many_posts_in_few_groups(spark, scratch):
     assert sorted(map(tuple, got)) == [(i, 1, None if i % 2 else 1599999999999999777 + i) for i in range(2000)]
 
 
+def test_first_deliveries_of_late_posts(spark, scratch):
+    schema = "post_id long, ingested_at timestamp_ntz"
+    # The second batch is far behind the watermark that the first one sets.
+    for part, day in enumerate((20, 1)):
+        rows = spark.range(10).selectExpr(f"id + {10 * part} as post_id", f"timestamp_ntz '2026-03-{day:02} 00:00:00' as ingested_at")
+        pq.write_table(rows.toArrow(), f"{scratch}/{part}.parquet")
+        os.utime(f"{scratch}/{part}.parquet", (1700000000 + part, 1700000000 + part))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/*.parquet")
+    writer = stream_first_deliveries(stream).writeStream.format("parquet").option("path", f"{scratch}/out")
+    run(writer.option("checkpointLocation", f"{scratch}/ckpt"))
+    assert sorted(r["post_id"] for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(20))
+
+
 def test_windowed_counts_equal_batch_counts(spark, small):
     from pyspark.sql import functions as F
 
