@@ -30,7 +30,7 @@ from postlens.plans.message_jobs import KEYED_TOPIC, RAW_TOPIC, normalize_keyed,
 from postlens.session import new_work_dir, read_table
 from postlens.sources.topic import RECORD_COLUMNS, Topics
 from postlens.streaming.operators import EVENT_TIME, event_time, first_deliveries
-from postlens.streaming.sinks import BatchSink, print_batch, run
+from postlens.streaming.sinks import BatchSink, print_batch, run, state_partitions
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -259,7 +259,9 @@ MATCH_SCHEMA = "post_id long, created_at timestamp_ntz, rule_id long, sentiment
 LATENESS, WINDOW = "3 days", "1 hour"
 
 
-def stream_rule_matches(posts: DataFrame, lexicon: DataFrame | Lexicon, rules: DataFrame, folder: str, checkpoint: str) -> None:
+def stream_rule_matches(
+    posts: DataFrame, lexicon: DataFrame | Lexicon, rules: DataFrame, folder: str, checkpoint: str, partitions: int | None = None
+) -> None:
     """Score arriving posts and append a row for each rule that they match to ``folder``.
 
     A batch that comes again after a failure appends its rows again; readers drop repeats.
@@ -270,7 +272,7 @@ def stream_rule_matches(posts: DataFrame, lexicon: DataFrame | Lexicon, rules: D
         matched = rule_ops.tag_matching_rules(score(batch, lex), rules)
         matched.select("post_id", "created_at", "rule_id", "sentiment").write.mode("append").parquet(folder)
 
-    run(posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), query_name="rule_matches")
+    run(posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), query_name="rule_matches", partitions=partitions)
 
 
 def windowed_counts(matches: DataFrame) -> DataFrame:
@@ -290,13 +292,14 @@ def windowed_rule_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "windowed_rule_sentiment")
     lexicon, rules = (read_table(spark, tables_dir, name) for name in ("lexicon_entries", "search_rules"))
     timed = lambda matches: matches.withColumn(EVENT_TIME, event_time("created_at"))
+    partitions = state_partitions(spark, read_table(spark, tables_dir, "feed_posts").count())
     for _ in range(2):
         firsts = first_deliveries(table_stream(spark, tables_dir, "feed_posts"), horizon=LATENESS)
-        stream_rule_matches(firsts, lexicon, rules, f"{work}/matches", f"{work}/matches-checkpoint")
+        stream_rule_matches(firsts, lexicon, rules, f"{work}/matches", f"{work}/matches-checkpoint", partitions)
         arriving = timed(spark.readStream.schema(MATCH_SCHEMA).parquet(f"{work}/matches")).withWatermark(EVENT_TIME, LATENESS)
         counts = windowed_counts(arriving.dropDuplicatesWithinWatermark(["post_id", "rule_id"]))
         writer = counts.writeStream.format("parquet").option("path", f"{work}/final").option("checkpointLocation", f"{work}/checkpoint")
-        run(writer, query_name="windowed_rule_sentiment")
+        run(writer, query_name="windowed_rule_sentiment", partitions=partitions)
     final = spark.read.schema(counts.schema).parquet(f"{work}/final")
     last = final.agg(F.max("window_start")).first()[0]
     matches = timed(spark.read.schema(MATCH_SCHEMA).parquet(f"{work}/matches").distinct())

@@ -1,6 +1,7 @@
 """Streams equal the batch result across several micro-batches and a restart."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -98,3 +99,24 @@ def test_windowed_counts_equal_batch_counts(spark, small):
     ).agg(F.count("*").alias("n_posts"))
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
+
+
+def test_few_rows_take_few_state_partitions(spark, scratch):
+    from postlens.streaming.sinks import state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(20).write.parquet(f"{scratch}/numbers")
+    counts = spark.readStream.schema("id long").parquet(f"{scratch}/numbers").dropDuplicates()
+    writer = counts.writeStream.format("parquet").option("path", f"{scratch}/distinct").option("checkpointLocation", f"{scratch}/state-test")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        assert state_partitions(spark, 20) == min(200, cores)
+        assert state_partitions(spark, 10**9) == 200
+        run(writer, partitions=3)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [p.name for p in Path(f"{scratch}/state-test/state/0").iterdir() if p.name.isdigit()]
+    assert sorted(stores) == ["0", "1", "2"]
+    assert spark.read.parquet(f"{scratch}/distinct").count() == 20
