@@ -154,6 +154,16 @@ def test_components(spark):
     assert got == {**dict.fromkeys(range(21), 0), **dict.fromkeys((30, 40, 50), 30)}
 
 
+def test_components_take_few_shuffles(spark):
+    # The number of shuffles so far is also the next one's id.
+    number = spark.sparkContext._jsc.sc().newShuffleId
+    before = number()
+    found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(200)], "a long, b long")).collect()
+    shuffles = number() - before - 1
+    assert {r["component"] for r in found} == {0} and len(found) == 201
+    assert shuffles <= 44, shuffles
+
+
 def test_repeated_lines(docs, texts):
     got = collect(line_dedup.delete_repeated_runs(docs), "text", "runs")
     for i, text in enumerate(texts):
