@@ -3,7 +3,7 @@
 Texts are cut into passages of 32 words, half overlapping, and weighed by TF-IDF;
 document frequencies are counted over the whole corpus, and every word has a
 weight, so an item that stands in most documents is still found.  A latent space,
-learnt from a sample of the documents by a randomised singular value decomposition,
+learnt from all documents by a randomised decomposition,
 adds to each of the benchmark's passages the words that mean much the same, so that a
 paraphrase is near it too.  Passages with and without these words are indexed in
 parts, so no item is lost however large the benchmark is.  Every passage of
@@ -29,18 +29,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.latent_words import LatentWords
+from postlens.llm.latent_words import SLOT_BITS, LatentWords
+from postlens.llm.latent_words import word_slot as _slot
 from postlens.llm.texts import utf8_blocks, word_hashes
 from postlens.session import read_table
 
 STEP = 16
-SLOT_BITS = 16
 SPACE_PASSAGES = 256
 # An index goes to every task, so a larger benchmark takes several passes over the documents.
 ITEMS_PER_PASS = 2_000
 
-# The latent space: documents to learn it from, its dimensions, and the words it adds to a passage.
-SAMPLE_DOCS = 2_000
+# The latent space's dimensions, and the words it adds to a passage.
 RANK = 64
 RELATED_WORDS = 16
 
@@ -53,10 +52,6 @@ def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield word_hashes(_PLAIN[data], offsets)
 
 
-def _slot(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
@@ -234,35 +229,45 @@ def _space(passages: list[tuple[np.ndarray, np.ndarray, float, int]], vocabulary
     return LatentSpace(row, basis, (matrix / scale).max(axis=0), matrix @ basis / scale, np.array([item for *_, item in passages]))
 
 
-def _related_words(docs: DataFrame, passages: list, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each passage, the words that the latent space of ``docs`` adds, and their values; learnt in one task."""
+def latent_sums(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """What the latent space of all ``docs`` is made from, summed in about one part for each core."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latent = LatentWords(weights, RANK)
+        for batch in batches:
+            for words, first in _words(batch.column("text")):
+                latent.add(words, first)
+        if latent.count.any():
+            yield latent.pack()
+
+    parts = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    return parts.mapInArrow(add_up, LatentWords.packed_schema)
+
+
+def _related_words(sums: DataFrame, passages: list, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each passage, the words that the latent space adds, and their values; found in one task."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, first = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latent = LatentWords(weights, RANK)
         for batch in batches:
-            for found, begins in _words(batch.column("text")):
-                first.append(begins[1:] + first[-1][-1])
-                words.append(found)
-        latent = LatentWords(np.concatenate(words), np.concatenate(first), lambda w: weights[_slot(w)], RANK)
-        found = [latent.related(*passage[:2], RELATED_WORDS) for passage in passages]
+            latent.add_packed(batch)
+        found = list(latent.related([passage[:2] for passage in passages], RELATED_WORDS))
         packed = [pa.array([x[k].tobytes() for x in found], pa.binary()) for k in (0, 1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(found)), pa.int32()), *packed], ["at", "words", "gained"])
 
-    # About SAMPLE_DOCS texts, chosen by hash, so the same in every run; copies count once.
-    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) < int(share * (1 << 53))
-    sample = docs.where(F.col("text").isNotNull() & chosen).select("text").dropDuplicates()
-    rows = sample.repartition(1).mapInArrow(learn, "at int, words binary, gained binary").collect()
-    found = {r["at"]: (np.frombuffer(r["words"], np.uint64), np.frombuffer(r["gained"], np.float32)) for r in rows}
-    # Without any text there is no latent space.
-    return [found.get(i, (np.empty(0, np.uint64), np.empty(0, np.float32))) for i in range(len(passages))]
+    rows = sums.repartition(1).mapInArrow(relate, "at int, words binary, gained binary").collect()
+    return [(np.frombuffer(r["words"], np.uint64), np.frombuffer(r["gained"], np.float32)) for r in sorted(rows, key=lambda r: r["at"])]
 
 
-def build_index(benchmark: DataFrame, weights: np.ndarray, docs: DataFrame | None = None, least_cosine: float = 0.3) -> BenchmarkIndex:
+def build_index(
+    benchmark: DataFrame, weights: np.ndarray, docs: DataFrame | None = None, least_cosine: float = 0.3, sums: DataFrame | None = None
+) -> BenchmarkIndex:
     """Index ``(item_id, text)`` rows, with an ``answer`` where there is one.
 
-    With ``docs``, a latent space learnt from them also finds paraphrases in other words.
+    With ``docs``, or their :func:`latent_sums`, a latent space learnt from all of them also finds paraphrases in other words.
     """
+    if docs is not None and sums is None:
+        sums = latent_sums(docs, weights)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     rows = benchmark.where("item_id is not null").select("item_id", "text", answer.cast("string").alias("answer")).toArrow()
     split = lambda column: [w[a:b] for w, first in _words(rows[column].combine_chunks()) for a, b in zip(first[:-1], first[1:], strict=True)]
@@ -271,8 +276,8 @@ def build_index(benchmark: DataFrame, weights: np.ndarray, docs: DataFrame | Non
     # Without documents no word has a weight, and there is nothing to find.
     found = [(*p, i) for i, words in enumerate(items) for p in _benchmark_passages(words, weights)] if rarest else []
     passages = [(w, v, _least_cosine(float(np.sqrt((v**2).sum())), n, rarest, least_cosine), i) for w, v, n, i in found]
-    if docs is not None and found:
-        for (words, values, _, item), (more, gained) in zip(found, _related_words(docs, found, weights), strict=True):
+    if sums is not None and found:
+        for (words, values, _, item), (more, gained) in zip(found, _related_words(sums, found, weights), strict=True):
             if len(more):
                 passages.append((np.concatenate([words, more]), np.concatenate([values, gained]), least_cosine, item))
     vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *items, *(words for words, *_ in passages)]))
@@ -285,9 +290,12 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, name: str = "ite
     weights = word_weights(docs)
     passes = benchmark.count() // ITEMS_PER_PASS + 1
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    out = docs.withColumn(name, build_index(benchmark.where(number == 0), weights, docs).matches(F.col("text")))
+    sums = latent_sums(docs, weights)
+    if passes > 1:
+        sums = sums.checkpoint()
+    out = docs.withColumn(name, build_index(benchmark.where(number == 0), weights, sums=sums).matches(F.col("text")))
     for i in range(1, passes):
-        more = build_index(benchmark.where(number == i), weights, docs).matches(F.col("text"))
+        more = build_index(benchmark.where(number == i), weights, sums=sums).matches(F.col("text"))
         # Written in between, so that a task holds one index at a time.
         out = out.checkpoint().withColumn(name, F.array_sort(F.array_union(name, more)))
     return out

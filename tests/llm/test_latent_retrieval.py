@@ -30,6 +30,22 @@ def test_a_paraphrase_in_other_words(spark):
     assert found(build_index(benchmark, weights, docs)) == {600, 602}
 
 
+def test_a_subject_of_few_documents(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=7))
+    subjects = [[word() for _ in range(24)] for _ in range(20)]
+    # The first subject has one document in two thousand.
+    texts = [rng.sample(subjects[0 if i % 2000 == 0 else 1 + i % 19], 24) for i in range(30_000)]
+    # The item and its paraphrase share only words that are common elsewhere.
+    item, other, shared, answer = subjects[0][:12], subjects[0][12:], [s[0] for s in subjects[1:13]], word()
+    leak = [w for pair in zip(other, shared) for w in pair] + [answer]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, leak])], "doc_id long, text string")
+    benchmark = [(1, " ".join(w for pair in zip(item, shared) for w in pair), answer)]
+    benchmark = spark.createDataFrame(benchmark, "item_id long, text string, answer string")
+    found = with_benchmark_items(docs, benchmark).where("size(item_ids) > 0").collect()
+    assert [r["doc_id"] for r in found] == [30_000]
+
+
 def test_documents_without_text(spark):
     docs = spark.createDataFrame([(1, None), (2, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some words to find")], "item_id long, text string")
