@@ -65,16 +65,20 @@ class LatentWords:
             strength = seen[np.arange(len(seen)), column]
             np.add.at(sums, slot * self.rank + column[passage], value * strength[passage])
         self.count += np.bincount(slot, minlength=len(self.count))
-        # Of each slot's words in these texts the last one votes.
-        last = np.zeros(len(self.word), np.uint64)
-        last[slot] = words
-        held = np.flatnonzero(last)
-        self._vote(held, last[held], np.ones(len(held), np.int64))
+        # Every word votes as often as it stands here; a slot's most frequent one goes on with its lead over the next.
+        distinct, votes = np.unique(words, return_counts=True)
+        slot = word_slot(distinct)
+        order = np.lexsort((votes, slot))
+        distinct, votes, slot = distinct[order], votes[order], slot[order]
+        lead = votes.copy()
+        lead[1:] -= np.where(slot[1:] == slot[:-1], votes[:-1], 0)
+        most = np.flatnonzero(np.append(slot[1:] != slot[:-1], True))
+        self._vote(slot[most], distinct[most], lead[most])
 
     def _vote(self, slot: np.ndarray, word: np.ndarray, votes: np.ndarray) -> None:
         """Keep the word with a majority of each slot's votes, if there is one."""
         left = np.where(self.word[slot] == word, self.votes[slot] + votes, self.votes[slot] - votes)
-        self.word[slot] = np.where(left < 0, word, self.word[slot])
+        self.word[slot] = np.where((left < 0) | (self.word[slot] == 0), word, self.word[slot])
         self.votes[slot] = np.abs(left)
 
     def pack(self) -> pa.RecordBatch:

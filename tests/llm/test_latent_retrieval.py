@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
+
 from postlens.llm.decontamination import build_index, with_benchmark_items, word_weights
+from postlens.llm.latent_words import SLOT_BITS, LatentWords
 
 
 def test_a_paraphrase_in_other_words(spark):
@@ -50,3 +53,15 @@ def test_documents_without_text(spark):
     docs = spark.createDataFrame([(1, None), (2, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some words to find")], "item_id long, text string")
     assert [r["item_ids"] for r in with_benchmark_items(docs, benchmark).collect()] == [[], []]
+
+
+def test_a_slot_stands_for_its_most_frequent_word():
+    # Three words of one slot; the rarest comes last in every text.
+    frequent, other, rare = (np.uint64((7 << 48) + i) for i in (3, 1, 2))
+    text = np.array([other] * 2 + [frequent] * 9 + [rare], np.uint64)
+    parts = [LatentWords(np.ones(1 << SLOT_BITS, np.float32), 8) for _ in range(3)]
+    for part in parts[1:]:
+        for _ in range(3):
+            part.add(np.tile(text, 2), np.array([0, len(text), 2 * len(text)]))
+        parts[0].add_packed(part.pack())
+    assert parts[0].word[7] == frequent and parts[0].count[7] == 12 * len(text)
