@@ -37,9 +37,11 @@ def find_themes(posts: DataFrame, folder: str, themes: int, words: int, common:
     typical = model.describeTopics(words).select(
         F.col("topic").alias("theme"), F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "term")
     )
-    shares = vector_to_array("shares")
-    strongest = model.transform(counted).select(shares.alias("shares")).filter(F.array_max("shares") > 0)
-    sizes = strongest.groupBy((F.array_position("shares", F.array_max("shares")) - 1).cast("int").alias("theme")).agg(F.count("*").alias("n_posts"))
+    judged = model.transform(counted).select(vector_to_array("shares").alias("shares"))
+    # Posts without known words have no theme and count as -1: for each filter or null check on the theme, Spark would judge every
+    # post again.
+    strongest = F.when(F.array_max("shares") > 0, F.array_position("shares", F.array_max("shares")) - 1)
+    sizes = judged.groupBy(F.coalesce(strongest, F.lit(-1)).cast("int").alias("theme")).agg(F.count("*").alias("n_posts"))
     return typical.join(F.broadcast(sizes), "theme", "left").select(
         "theme",
         (F.col("at") + 1).alias("rank"),

@@ -54,3 +54,12 @@ def test_themes(spark, scratch):
         by_theme.setdefault((r["theme"], r["n_posts"]), set()).add(r["word"])
     assert sorted(map(sorted, by_theme.values())) == sorted(sorted(t.split()) for t in topics)
     assert sum(n for _, n in by_theme) == 60
+
+
+def test_each_post_is_judged_once(spark, scratch, capsys):
+    rows = [(i, "ferry harbour" if i % 3 else "bread oven") for i in range(30)] + [(30, "unknown"), (31, "")]
+    found = find_themes(spark.createDataFrame(rows, "post_id long, text string"), f"{scratch}/words", themes=2, words=2, common=0.9)
+    found.explain()
+    # The model is a function of a post's words; each mention in the plan is another run of it.
+    assert capsys.readouterr().out.count("UDF(words") == 1
+    assert sum(n for _, n in {(r["theme"], r["n_posts"]) for r in found.collect()}) == 30
