@@ -154,3 +154,18 @@ def test_printed_lines_are_whole_and_travel_compressed(spark, capsys):
     assert capsys.readouterr().out == ""
     sent = rows.selectExpr("to_json(struct(*)) as line").mapInArrow(_pack_lines, "size long, lines binary").collect()
     assert sum(len(r["lines"]) for r in sent) < sum(r["size"] for r in sent) / 5
+
+
+def test_short_texts_travel_in_little_room(spark):
+    from random import Random
+
+    from postlens.streaming.sinks import _pack_lines
+
+    # Posts made up for the test: common words, and a link that no other post has.
+    rng = Random(4)
+    words = ["".join(rng.choices("aeinorst", k=5)) for _ in range(200)]
+    texts = [(" ".join(rng.choices(words, k=8)) + " t.example/" + "".join(rng.choices("abcdefghijklmnop", k=4)),) for _ in range(5000)]
+    lines = spark.createDataFrame(texts, "line string").coalesce(1)
+    sent = sum(len(r["lines"]) for r in lines.mapInArrow(_pack_lines, "size long, lines binary").collect())
+    # Eight of 200 words and four of 16 letters hold 9.6 bytes of information.
+    assert sent < 1.4 * 9.6 * len(texts)
