@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ def find_themes(posts: DataFrame, folder: str, themes: int, words: int, common:
     """
     posts.select(F.array_distinct(score_tokens(clean_text("text"))).alias("words")).write.parquet(folder)
     tokens = posts.sparkSession.read.parquet(folder)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, minDF=2, maxDF=common).fit(tokens)
+    found = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, minDF=2, maxDF=common).fit(tokens)
+    # Learning starts from random weights by a word's place, and equally frequent words come in any order.
+    counter = CountVectorizerModel.from_vocabulary(sorted(found.vocabulary), inputCol="words", outputCol="features")
     counted = counter.transform(tokens)
     share = min(1.0, max(0.05, ROUND_POSTS / max(tokens.count(), 1)))
     learner = LDA(k=themes, maxIter=20, seed=seed, subsamplingRate=share, learningOffset=LEARNING_OFFSET)
