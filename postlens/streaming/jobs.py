windowed_rule_sentiment: match rules before scoring and shuffle narrower posts

Symptom: The stream wrote and read 351 MB of shuffle data for 1,055,000 delivered posts (0.06 GB), several times its input.
Evidence: Two shuffles made up most of it: finding first deliveries moved 155 MB, with numbers and flags already turned into text for pandas, and scoring moved all posts with every column that rules read (147 MB).
Fix: Posts are dealt out in their own types and turned into text afterwards. Rules are matched before scoring, so only matched posts travel to it, with their text, time and rule ids. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2315 -> 1884 s, shuffle 3.59 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 222 -> 143 MB; at 6 GB of input CPU 8901 -> 7816 s, shuffle 21.06 -> 13.48 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 5.57 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 721 -> 252 MB; with hot keys, at 1 GB of input CPU 2139 -> 2006 s, shuffle 3.63 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 222 -> 143 MB.

@@ -259,18 +259,26 @@ MATCH_SCHEMA = "post_id long, created_at timestamp_ntz, rule_id long, sentiment
 LATENESS, WINDOW = "3 days", "1 hour"
 
 
+def matched_posts(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Posts that a rule matches, each once: ``post_id``, ``created_at``, ``text`` and the ``rule_ids``."""
+    post = [F.any_value(c).alias(c) for c in ("created_at", "text")]
+    return rule_ops.tag_matching_rules(posts, rules).groupBy("post_id").agg(*post, F.collect_list("rule_id").alias("rule_ids"))
+
+
 def stream_rule_matches(
     posts: DataFrame, lexicon: DataFrame | Lexicon, rules: DataFrame, folder: str, checkpoint: str, partitions: int | None = None
 ) -> None:
     """Score arriving posts and append a row for each rule that they match to ``folder``.
 
-    A batch that comes again after a failure appends its rows again; readers drop repeats.
+    Rules come first: scoring shuffles posts by ``post_id``, and then only matched ones travel, without the columns
+    that only rules read.  A batch that comes again after a failure appends its rows again; readers drop repeats.
     """
     lex = prepare_lexicon(lexicon)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        matched = rule_ops.tag_matching_rules(score(batch, lex), rules)
-        matched.select("post_id", "created_at", "rule_id", "sentiment").write.mode("append").parquet(folder)
+        scored = score(matched_posts(batch, rules), lex)
+        rows = scored.select("post_id", "created_at", F.explode("rule_ids").alias("rule_id"), "sentiment")
+        rows.write.mode("append").parquet(folder)
 
     run(posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), query_name="rule_matches", partitions=partitions)
 
@@ -294,7 +302,7 @@ def windowed_rule_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = lambda matches: matches.withColumn(EVENT_TIME, event_time("created_at"))
     partitions = state_partitions(spark, read_table(spark, tables_dir, "feed_posts").count())
     for _ in range(2):
-        firsts = first_deliveries(table_stream(spark, tables_dir, "feed_posts"), horizon=LATENESS)
+        firsts = first_deliveries(table_stream(spark, tables_dir, "feed_posts"), horizon=LATENESS, partitions=partitions)
         stream_rule_matches(firsts, lexicon, rules, f"{work}/matches", f"{work}/matches-checkpoint", partitions)
         arriving = timed(spark.readStream.schema(MATCH_SCHEMA).parquet(f"{work}/matches")).withWatermark(EVENT_TIME, LATENESS)
         counts = windowed_counts(arriving.dropDuplicatesWithinWatermark(["post_id", "rule_id"]))

@@ -65,7 +65,12 @@ def _first_delivery(key: str, version: str, horizon_ms: int):
 
 
 def first_deliveries(
-    stream: DataFrame, key: str = "post_id", version: str = "ingested_at", horizon: str = "3 days", groups: int = GROUPS
+    stream: DataFrame,
+    key: str = "post_id",
+    version: str = "ingested_at",
+    horizon: str = "3 days",
+    groups: int = GROUPS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each key's first delivery (smallest ``version``) in a stream, later copies and edits dropped.
 
@@ -75,20 +80,25 @@ def first_deliveries(
     call for each key would cost far more than its rows.  A group's state is its keys, each
     forgotten once the ingest-time watermark passes ``horizon`` after the first
     delivery.  A running query keeps the number of groups that it began with.
+    With ``partitions``, the number that the query deals its state to, rows are shuffled
+    before they take the wider form that pandas needs; any other number costs a second shuffle.
     """
     days = int(horizon.split()[0]) if horizon.endswith("days") else None
     if days is None:
         raise ValueError("horizon must be given in days, e.g. '3 days'")
     horizon_ms = days * 86_400_000
     timed = stream.withColumn(EVENT_TIME, event_time(version)).withWatermark(EVENT_TIME, horizon)
-    # pandas turns whole numbers into floats where some are null, so they travel as text.
+    dealt = timed.withColumn(_GROUP, F.pmod(F.xxhash64(key), F.lit(groups)))
+    if partitions:
+        dealt = dealt.repartition(partitions, _GROUP)
+    # pandas turns whole numbers into floats where some are null, so it gets them as text.
     plain = {f.name: f.dataType for f in stream.schema if isinstance(f.dataType, (NumericType, BooleanType)) or f.name == key}
-    dealt = timed.withColumn(_GROUP, F.pmod(F.xxhash64(key), F.lit(groups))).withColumns({c: F.col(c).cast("string") for c in plain})
+    rows = dealt.withColumns({c: F.col(c).cast("string") for c in plain})
     return (
-        dealt.groupBy(_GROUP)
+        rows.groupBy(_GROUP)
         .applyInPandasWithState(
             _first_delivery(key, version, horizon_ms),
-            dealt.schema,
+            rows.schema,
             "keys array<string>, until array<bigint>",
             "append",
             GroupStateTimeout.EventTimeTimeout,

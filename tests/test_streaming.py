@@ -120,3 +120,39 @@ def test_few_rows_take_few_state_partitions(spark, scratch):
     stores = [p.name for p in Path(f"{scratch}/state-test/state/0").iterdir() if p.name.isdigit()]
     assert sorted(stores) == ["0", "1", "2"]
     assert spark.read.parquet(f"{scratch}/distinct").count() == 20
+
+
+def test_first_deliveries_are_shuffled_once_as_they_came(spark, small, scratch, capsys):
+    src = f"{small}/feed_posts.parquet"
+    split_table(src, f"{scratch}/in", parts=2)
+    stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(f"{scratch}/in")
+    writer = stream_first_deliveries(stream, partitions=3).writeStream.format("parquet").option("path", f"{scratch}/out")
+    # Without it, the plan would be that of an empty batch at the end.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        run(writer.option("checkpointLocation", f"{scratch}/ckpt"), partitions=3).explain()
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    # Numbers become text for pandas only after the shuffle.
+    assert "as string" not in plan[plan.index("Exchange hashpartitioning") :]
+    got = spark.read.parquet(f"{scratch}/out").select("post_id", "ingested_at")
+    expected = first_deliveries(spark.read.parquet(src)).select("post_id", "ingested_at")
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_only_matched_posts_are_scored_and_shuffled(spark):
+    from postlens.operators.scoring import score
+    from postlens.streaming.jobs import matched_posts
+
+    # Made-up posts: one without text, one without an id, one that no rule matches.
+    posts = spark.createDataFrame([(1, "good tea", "en"), (2, None, "en"), (None, "bad tea", "fr"), (4, "bad", "fr")], "post_id long, text string, lang string")
+    posts = posts.selectExpr("*", "timestamp_ntz '2026-03-01 10:00:00' as created_at")
+    kind = "rule_id long, tag string, clauses array<array<struct<kind string, value string, negated boolean>>>"
+    rules = spark.createDataFrame([(7, None, [[("keyword", "tea", False)]]), (8, None, [[("lang", "en", False)]])], kind)
+    lexicon = spark.sql("select 'good' word, 'term' kind, 0.5 polarity, 0.5 subjectivity, 1.0 intensity union all select 'bad', 'term', -0.5, 0.5, 1.0")
+    scored = score(matched_posts(posts, rules), lexicon)
+    assert scored._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {(r["post_id"], r["sentiment"], tuple(sorted(r["rule_ids"]))) for r in scored.collect()}
+    assert found == {(1, "Positive", (7, 8)), (2, None, (8,)), (None, "Negative", (7,))}
