@@ -135,3 +135,19 @@ def test_rule_overlap_counts_shared_posts(spark):
                 if a < b:
                     expected[(a, b)] = expected.get((a, b), 0) + 1
     assert pairs == expected
+
+
+def test_rule_overlap_matches_posts_once(spark):
+    posts = spark.createDataFrame(POSTS, POST_SCHEMA)
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    plan = R.rule_overlap(R.tag_matching_rules(posts, rules))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    # The words of a text are found once: no filter on the keys repeats the work.
+    assert plan.count(", [\\p{L}\\p{N}_]+, 0) AS _m_tokens") == 1 and "Filter (size(array_distinct" not in plan
+
+
+def test_rule_overlap_of_repeated_and_missing_ids(spark):
+    rows = [(1, 5), (1, 5), (1, 7), (2, 7), (2, 5), (2, 9), (3, 5), (None, 5), (None, 7), (4, None), (4, 5)]
+    pairs = R.rule_overlap(spark.createDataFrame(rows, "post_id long, rule_id long"))
+    assert pairs.columns == ["rule_a", "rule_b", "n_posts"]
+    assert sorted(map(tuple, pairs.collect())) == [(5, 7, 2), (5, 9, 1), (7, 9, 1)]
