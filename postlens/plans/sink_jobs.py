upsert_scored_posts: do not read older versions again for each merge

Symptom: Merging 105,500 delivered posts day by day read 3,283,154 rows.
Evidence: For each of 18 days the merge read and shuffled the ids and times of all rows merged before, though a later day's posts are newer than all of them.
Fix: Each commit records the newest time of its rows. A merge can be told from when its batch starts and then leaves out versions that are older. Late and repeated batches still read what may be newer than they are.
Effect: at 1 GB of input CPU 1110 -> 955 s, shuffle 4.60 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 11.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 346 -> 235 MB; at 6 GB of input CPU 4395 -> 3301 s, shuffle 27.14 -> 17.83 GB, spill 0.00 -> 0.00 GB, read 78.09 -> 69.64 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1076 -> 436 MB; with hot keys, at 1 GB of input CPU 1118 -> 904 s, shuffle 4.58 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 13.20 -> 11.57 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 346 -> 235 MB.

@@ -6,6 +6,8 @@ Each job writes under a fresh folder below the cluster's shared folder
 
 from __future__ import annotations
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -133,5 +135,6 @@ def upsert_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = prepare_lexicon(read_table(spark, tables_dir, "lexicon_entries"))
     days = [r["d"] for r in feed_posts.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
     for day in days:
-        table.merge(feed_posts.filter(F.to_date("ingested_at") == F.lit(day)), lambda newer: score(newer, lexicon))
+        midnight = None if day is None else datetime.combine(day, time.min)
+        table.merge(feed_posts.filter(F.to_date("ingested_at") == F.lit(day)), lambda newer: score(newer, lexicon), since=midnight)
     return table.read()

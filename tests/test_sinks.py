@@ -69,6 +69,20 @@ def test_merges_write_only_changed_rows(spark, scratch):
     assert sorted(map(tuple, table.read().collect())) == [(i, min(i // 100, 2)) for i in range(301)]
 
 
+def test_a_merge_reads_only_versions_that_may_hold_newer_rows(spark, scratch, monkeypatch):
+    schema = StructType.fromDDL("id long, at long, text string")
+    table = BucketedTable(spark, f"{scratch}/merged", schema, "id", "at", buckets=2)
+    frame = lambda *rows: spark.createDataFrame(list(rows), schema)
+    read, find = [], table._deliveries
+    monkeypatch.setattr(table, "_deliveries", lambda *args, **kw: read.append(find(*args, **kw)) or read[-1])
+    first, second = [(i, 5, "a") for i in range(20)], [(i, 7, "b") for i in range(10, 30)]
+    for rows, since, known in ((first, 5, 0), (second, 6, 0), (second, 6, 20), (first, 5, 40), ([(3, 6, "late"), (12, 6, "late")], 6, 20)):
+        table.merge(frame(*rows), since=since)
+        assert read[-1].count() == known
+    expected = [(i, 7, "b") if i >= 10 else (i, 6, "late") if i == 3 else (i, 5, "a") for i in range(30)]
+    assert sorted(map(tuple, table.read().collect())) == expected
+
+
 def test_upserts_equal_scored_current_posts(spark, small):
     merged = sink_jobs.upsert_scored_posts(spark, small).drop("ingested_at")
     expected = score_posts(spark, small)
